@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import (
@@ -487,9 +487,12 @@ def flatten_profiles(landed: DataFrame) -> DataFrame:
     agg = p.groupBy("response_id", "profile_id").agg(
         F.min_by(F.struct("tenant_id", "landed_at", F.to_json("element").alias("record")), "path").alias("first"),
         F.sort_array(F.collect_list(F.struct("path", "groups"))).alias("_g"),
+        F.min("path").alias("_first"),
     )
     merged = F.array_distinct(F.flatten(F.transform("_g", lambda x: x["groups"])))
+    order = Window.partitionBy("response_id").orderBy("_first")
     return agg.select(
+        (F.row_number().over(order) - 1).cast("int").alias("position"),
         "response_id",
         F.col("first.tenant_id").alias("tenant_id"),
         "profile_id",
@@ -500,7 +503,7 @@ def flatten_profiles(landed: DataFrame) -> DataFrame:
 
 
 def profiles_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return flatten_profiles(_t(spark, root).landed_responses).drop("landed_at")
+    return flatten_profiles(_t(spark, root).landed_responses).drop("landed_at", "position")
 
 
 def tenant_list(landed: DataFrame) -> DataFrame:
@@ -551,6 +554,7 @@ def stage_profiles(flat: DataFrame, roster: DataFrame | None = None, scoped: boo
             _camel_else_snake(v, "beingMergedWithProfileExpiryDateUtc", "being_merged_with_profile_expiry_date_utc")
         ).alias("being_merged_with_expiry_utc"),
         F.col("record").alias("raw"),
+        "position",
     )
     if scoped:
         out = profile_scope_flag(out, roster, F.col("profile_id")).where("in_roster").drop("in_roster")
