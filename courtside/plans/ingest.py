@@ -800,3 +800,19 @@ __all__ = [
     "eligible_links",
     "roster_sync",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BACKFILL_WINDOWS_SQL = """
+WITH ranges AS (
+  SELECT DISTINCT CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS range_start,
+                  CAST(window_end AT TIME ZONE 'UTC' AS DATE) AS range_end
+  FROM landed_responses
+  WHERE vendor = 'barbell' AND resource = 'sets' AND window_start IS NOT NULL AND window_end IS NOT NULL)
+SELECT range_start, range_end,
+       CAST(range_start + INTERVAL (k * 28) DAY AS DATE) AS window_start,
+       CAST(least(range_start + INTERVAL (k * 28 + 28) DAY, range_end + INTERVAL 1 DAY) AS DATE) AS window_end
+FROM ranges, range(0, 100000) AS t(k)
+WHERE range_start + INTERVAL (k * 28) DAY <= range_end
+"""

@@ -391,3 +391,40 @@ def wellness(stats, identity, roster, wearable) -> DataFrame:
 def wellness_daily(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return wellness(t.tracker_stats, t.athlete_identity, t.roster_cohort, t.wearable_records)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+IDENTITY_COVERAGE_SQL = """
+SELECT i.id, i.internal_key,
+  (SELECT count(*) FROM tracker_stats s
+    WHERE nullif(trim(i.catapult_athlete_id), '') IS NOT NULL AND s.athlete_id = trim(i.catapult_athlete_id)) AS stats_rows,
+  (SELECT count(*) FROM lift_sets g
+    WHERE regexp_full_match(trim(g.athlete_reference), '[0-9]+')
+      AND TRY_CAST(trim(g.athlete_reference) AS BIGINT) = i.gymaware_athlete_reference) AS set_rows,
+  (SELECT count(*) FROM athlete_profiles p
+    WHERE nullif(trim(i.vald_profile_id), '') IS NOT NULL
+      AND lower(trim(p.profile_id)) = lower(trim(i.vald_profile_id))) AS profile_rows,
+  (SELECT count(*) FROM wearable_records w
+    WHERE nullif(trim(i.whoop_user_id), '') IS NOT NULL AND w.whoop_user_id = trim(i.whoop_user_id)) AS wearable_rows
+FROM athlete_identity i
+"""
+
+LIFTING_SUMMARY_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY gymaware_reference ORDER BY etl_ingested_at DESC, id DESC) AS rn
+    FROM lift_sets) WHERE rn = 1),
+scoped AS (
+  SELECT TRY_CAST(trim(athlete_reference) AS BIGINT) AS ref, *,
+         CASE WHEN recorded > 1e12 THEN recorded / 1000.0 ELSE recorded END AS secs
+  FROM latest
+  WHERE recorded IS NOT NULL AND regexp_full_match(trim(athlete_reference), '[0-9]+'))
+SELECT ref AS gymaware_athlete_reference, exercise_name,
+       CAST(date_trunc('week', CAST(to_timestamp(secs) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week,
+       count(*) AS sets, CAST(sum(rep_count) AS BIGINT) AS reps, max(bar_weight) AS max_bar_weight,
+       avg(mean_velocity) AS mean_velocity, max(peak_power) AS best_peak_power
+FROM scoped
+WHERE ref IN (SELECT gymaware_athlete_reference FROM roster_cohort)
+GROUP BY ALL
+"""

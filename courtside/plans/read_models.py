@@ -504,3 +504,74 @@ def wide_table(
 def athlete_wide_table(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return wide_table(t.tracker_stats, t.athlete_identity, t.roster_cohort, t.athlete_profiles, t.lift_sets, t.wearable_records)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Straightforward SQL statements of what some read models return, written
+# against the stored tables; the tests compare the DataFrame jobs with them.
+
+LATEST_STATS_PULL_SQL = """
+SELECT activity_id, athlete_key, ingest_id, athlete_id, stats_payload, synced_at, etl_ingested_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY activity_id, athlete_key
+                               ORDER BY etl_ingested_at DESC, ingest_id DESC) AS rn
+  FROM tracker_stats)
+WHERE rn = 1
+"""
+
+LATEST_SET_PULL_SQL = """
+SELECT gymaware_reference, id, athlete_reference, recorded, modified, etl_ingested_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY gymaware_reference ORDER BY etl_ingested_at DESC, id DESC) AS rn
+  FROM lift_sets)
+WHERE rn = 1
+"""
+
+LATEST_PROFILE_PULL_SQL = """
+SELECT tenant_id, lower(trim(profile_id)) AS profile_id, id, given_name, family_name, email, etl_ingested_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id, lower(trim(profile_id))
+                               ORDER BY etl_ingested_at DESC, id DESC) AS rn
+  FROM athlete_profiles)
+WHERE rn = 1
+"""
+
+LATEST_WEARABLE_PULL_SQL = """
+SELECT resource, record_id, whoop_user_id, cycle_id, ingest_id, payload, etl_ingested_at
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY resource,
+                   CASE WHEN resource IN ('sleep', 'workout') THEN record_id END,
+                   CASE WHEN resource IN ('cycle', 'recovery') THEN whoop_user_id END,
+                   CASE WHEN resource IN ('cycle', 'recovery') THEN cycle_id END
+      ORDER BY etl_ingested_at DESC, ingest_id DESC) AS rn
+  FROM wearable_records
+  WHERE (resource IN ('sleep', 'workout') AND record_id IS NOT NULL)
+     OR (resource IN ('cycle', 'recovery') AND cycle_id IS NOT NULL))
+WHERE rn = 1
+"""
+
+SETS_ROSTER_SQL = """
+SELECT id, gymaware_reference, athlete_reference, recorded, exercise_name, etl_ingested_at
+FROM lift_sets s
+WHERE regexp_full_match(trim(s.athlete_reference), '[0-9]+')
+  AND EXISTS (SELECT 1 FROM roster_cohort r
+              WHERE r.gymaware_athlete_reference = TRY_CAST(trim(s.athlete_reference) AS BIGINT))
+"""
+
+PROFILES_ROSTER_SQL = """
+SELECT p.id, r.gymaware_athlete_reference, p.tenant_id, p.profile_id, p.given_name, p.family_name, p.etl_ingested_at
+FROM athlete_profiles p
+JOIN roster_cohort r
+  ON r.vald_profile_id IS NOT NULL AND lower(trim(p.profile_id)) = lower(trim(r.vald_profile_id))
+"""
+
+WEARABLE_ROSTER_SQL = """
+SELECT w.ingest_id, w.resource, w.whoop_user_id, w.record_id, w.cycle_id
+FROM wearable_records w
+WHERE EXISTS (
+  SELECT 1 FROM wearable_links l JOIN roster_cohort r
+    ON regexp_full_match(trim(l.state_label), '[0-9]+')
+   AND TRY_CAST(trim(l.state_label) AS BIGINT) = r.gymaware_athlete_reference
+  WHERE l.whoop_user_id = w.whoop_user_id)
+"""
