@@ -22,6 +22,7 @@ from courtside.functions import (
     field_number,
     field_numeric,
     field_text,
+    is_object,
     iso_instant,
     json_type,
     normalize_uuid,
@@ -384,7 +385,7 @@ GROUP_DEPTH = 8
 
 
 def _is_profile(x: Column) -> Column:
-    return (field(x, "profileId").isNotNull() | field(x, "profile_id").isNotNull()) & (json_type(x) == "object")
+    return is_object(x) & (field(x, "profileId").isNotNull() | field(x, "profile_id").isNotNull())
 
 
 def _profile_list(v: Column) -> Column:
@@ -408,72 +409,56 @@ def _group_ids(x: Column) -> Column:
     return F.filter(F.transform(parts, lambda s: F.trim(s)), lambda s: s.isNotNull() & (s != ""))
 
 
+_NODE = "struct<kind:string,elem:variant,gid:string>"
+
+
 def profile_elements(landed: DataFrame) -> DataFrame:
     """Profiles of every landed profile body with their group ids and body order.
 
+    A body holding a flat profile list (bare, or under one of the wrapper
+    keys) yields that list; otherwise its ``groups`` are walked down to
+    ``GROUP_DEPTH`` levels as one chain of generator steps, each group handing
+    its id to profiles without their own.
+
     Columns: response_id, tenant_id, landed_at, path (array<int>, body order),
     element (variant), groups (array<string>).
     """
     b = responses(landed, "profiles", "profiles").withColumn("_v", parse("body"))
-    flat = b.select(
-        "response_id", "tenant_id", "landed_at", "_v", F.posexplode(_profile_list(F.col("_v"))).alias("pos", "element")
-    ).select(
-        "response_id",
-        "tenant_id",
-        "landed_at",
-        F.array(F.lit(0), F.col("pos")).alias("path"),
-        "element",
-        F.lit(None).cast("string").alias("inherited"),
+    flat = _profile_list(F.col("_v"))
+    top = F.coalesce(
+        F.transform(flat, lambda e: F.struct(F.lit("p").alias("kind"), e.alias("elem"), F.lit(None).cast("string").alias("gid"))),
+        F.transform(array_of(field("_v", "groups")), lambda g: F.struct(F.lit("g").alias("kind"), g.alias("elem"), F.lit(None).cast("string").alias("gid"))),
     )
-    # Bodies with no flat profile list: walk nested groups level by level.
-    g = b.where(_profile_list(F.col("_v")).isNull()).select(
-        "response_id",
-        "tenant_id",
-        "landed_at",
-        F.posexplode(array_of(field("_v", "groups"))).alias("gpos", "grp"),
-    ).select(
-        "response_id", "tenant_id", "landed_at", F.array(F.lit(1), F.col("gpos")).alias("gpath"), "grp",
-        F.lit(None).cast("string").alias("parent_gid"),
+    d = b.select("response_id", "tenant_id", "landed_at", F.posexplode(top).alias("_pos", "node")).select(
+        "response_id", "tenant_id", "landed_at", F.array("_pos").alias("path"), "node"
     )
-    nested = []
     for _ in range(GROUP_DEPTH):
-        gid = F.coalesce(F.try_variant_get(field("grp", "id"), "$", "string"), F.col("parent_gid"))
-        g = g.withColumn("gid", gid)
-        profs = g.select(
-            "response_id",
-            "tenant_id",
-            "landed_at",
-            "gpath",
-            "gid",
-            F.posexplode(array_of(field("grp", "profiles"))).alias("pos", "element"),
-        ).select(
-            "response_id",
-            "tenant_id",
-            "landed_at",
-            F.concat("gpath", F.array(F.lit(0), F.col("pos"))).alias("path"),
-            "element",
-            F.col("gid").alias("inherited"),
+        n = F.col("node")
+        gid = F.coalesce(F.try_variant_get(field(n["elem"], "id"), "$", "string"), n["gid"])
+        as_node = lambda kind: (lambda e: F.struct(F.lit(kind).alias("kind"), e.alias("elem"), gid.alias("gid")))
+        kids = F.when(n["kind"] == "p", F.array(n)).otherwise(
+            F.concat(
+                F.coalesce(F.transform(array_of(field(n["elem"], "profiles")), as_node("p")), F.array().cast(f"array<{_NODE}>")),
+                F.coalesce(F.transform(array_of(field(n["elem"], "groups")), as_node("g")), F.array().cast(f"array<{_NODE}>")),
+            )
         )
-        nested.append(profs)
-        g = g.select(
+        d = d.select(
             "response_id",
             "tenant_id",
             "landed_at",
-            "gpath",
-            F.col("gid").alias("parent_gid"),
-            F.posexplode(array_of(field("grp", "groups"))).alias("gpos", "grp"),
+            F.col("path"),
+            (F.col("node.kind") == "p").alias("_done"),
+            F.posexplode(kids).alias("_pos", "_kid"),
         ).select(
             "response_id",
             "tenant_id",
             "landed_at",
-            F.concat("gpath", F.array(F.lit(1), F.col("gpos"))).alias("gpath"),
-            "grp",
-            "parent_gid",
+            F.when(F.col("_done"), F.col("path")).otherwise(F.concat("path", F.array("_pos"))).alias("path"),
+            F.col("_kid").alias("node"),
         )
-    out = flat
-    for n in nested:
-        out = out.unionByName(n)
-    out = out.where(_is_profile(F.col("element")))
+    out = d.where((F.col("node.kind") == "p") & _is_profile(F.col("node.elem"))).select(
+        "response_id", "tenant_id", "landed_at", "path", F.col("node.elem").alias("element"), F.col("node.gid").alias("inherited")
+    )
     own = _group_ids(F.col("element"))
     groups = F.when(F.size(own) > 0, own).when(F.col("inherited").isNotNull(), F.array("inherited")).otherwise(F.array().cast("array<string>"))
     return out.withColumn("groups", groups).drop("inherited")
