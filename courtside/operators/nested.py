@@ -3,57 +3,66 @@
 A jump body nests arrays and objects to varying depth: an array yields each
 element, an object with a non-null ``data`` yields that, else one with a
 non-null ``basketball`` yields that, and any other object is a leaf event.
-The descent is unrolled into a fixed number of generator steps inside one
-plan; each step works row by row, so bodies never leave their task.
+Following that rule to any depth is recursion, which built-in expressions
+cannot state; each body is therefore walked by a small iterative helper inside
+``mapInPandas`` (Arrow batches), in the task that read it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions import array_of, field, is_json_null, is_object
+# ---------------------------------------------------------------- any-depth descent
 
-# Nesting levels followed; each array or wrapper object is one level.
-MAX_DEPTH = 24
+_LEAF_FIELDS = ["response_id", "activity_id", "athlete_id", "landed_at"]
 
 
-def _present(v):
-    return v.isNotNull() & ~is_json_null(v)
+def _walk(node, path, out):
+    """Leaf objects of a parsed jump document in body order (iterative, any depth)."""
+    stack = [(node, path)]
+    while stack:
+        n, p = stack.pop()
+        if isinstance(n, list):
+            for i in range(len(n) - 1, -1, -1):
+                stack.append((n[i], p + (i,)))
+        elif isinstance(n, dict):
+            if n.get("data") is not None:
+                stack.append((n["data"], p))
+            elif n.get("basketball") is not None:
+                stack.append((n["basketball"], p))
+            else:
+                out.append(n)
 
 
-def leaves(df: DataFrame, node: str = "node") -> DataFrame:
-    """One row per leaf object under ``node`` (a variant column).
+def _leaf_batches(batches):
+    import json
 
-    Adds ``path`` (array<int>, body order) and ``leaf`` (variant); the
-    ``leaf_position`` column numbers leaves 0, 1, ... per response in body
-    order. Rows deeper than ``MAX_DEPTH`` levels keep ``resolved`` false.
+    import pandas as pd
+
+    for pdf in batches:
+        rows = []
+        for rec in pdf.itertuples(index=False):
+            try:
+                doc = json.loads(rec.body)
+            except (TypeError, ValueError):
+                continue
+            found = []
+            _walk(doc, (), found)
+            for pos, leaf in enumerate(found):
+                rows.append((rec.response_id, rec.activity_id, rec.athlete_id, rec.landed_at, pos, json.dumps(leaf, allow_nan=True)))
+        yield pd.DataFrame(rows, columns=_LEAF_FIELDS + ["leaf_position", "leaf_json"])
+
+
+def leaves_any_depth(df: DataFrame, body: str = "body") -> DataFrame:
+    """One row per leaf object of each JSON body, following the descent to any depth.
+
+    Bodies are parsed and walked inside their task on Arrow batches; Spark
+    partitions the bodies, so no body moves to the driver or to another task.
+    ``leaf_position`` numbers the leaves of a body 0, 1, ... in body order and
+    ``leaf`` is the leaf as a variant.
     """
-    d = df.withColumn("_n", F.col(node)).withColumn("path", F.array().cast("array<int>")).withColumn("_done", F.lit(False))
-    for _ in range(MAX_DEPTH):
-        n = F.col("_n")
-        data = field(n, "data")
-        bball = field(n, "basketball")
-        arr = array_of(n)
-        kids = (
-            F.when(F.col("_done"), F.array(n))
-            .when(arr.isNotNull(), arr)
-            .when(_present(data), F.array(data))
-            .when(_present(bball), F.array(bball))
-            .otherwise(F.array(n))
-        )
-        done_now = F.col("_done") | (arr.isNull() & ~_present(data) & ~_present(bball))
-        d = d.withColumn("_leafnow", done_now).select(
-            *[c for c in d.columns if c not in ("_n",)],
-            F.posexplode(kids).alias("_pos", "_kid"),
-            F.col("_leafnow"),
-        )
-        d = d.select(
-            *[c for c in d.columns if c not in ("_pos", "_kid", "path", "_done", "_leafnow")],
-            F.col("_kid").alias("_n"),
-            F.when(F.col("_done"), F.col("path")).otherwise(F.concat("path", F.array(F.col("_pos")))).alias("path"),
-            F.col("_leafnow").alias("_done"),
-        )
-    d = d.where(is_object("_n")).withColumnRenamed("_n", "leaf").withColumnRenamed("_done", "resolved")
-    w = Window.partitionBy("response_id").orderBy("path")
-    return d.withColumn("leaf_position", (F.row_number().over(w) - 1).cast("int"))
+    schema = "response_id bigint, activity_id string, athlete_id string, landed_at timestamp, leaf_position int, leaf_json string"
+    src = df.select(*_LEAF_FIELDS, F.col(body).alias("body"))
+    out = src.mapInPandas(_leaf_batches, schema)
+    return out.withColumn("leaf", F.try_parse_json("leaf_json"))

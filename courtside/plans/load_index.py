@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import blank_to_null, epoch_day, field, field_numeric, field_text, normalize_uuid, parse
-from courtside.operators.nested import leaves
+from courtside.operators.nested import leaves_any_depth
 from courtside.operators.scope import athlete_scope_flag, build_allowlist
 from courtside.plans.ingest import ATHLETE_ID_PATHS, first_truthy_text, stats_records, tracker_activities
 from courtside.plans.read_models import _t
@@ -44,8 +44,7 @@ def activities_in_range(landed: DataFrame, start=None, end=None) -> DataFrame:
 
 def jump_leaf_rows(landed: DataFrame) -> DataFrame:
     """Leaf events of every landed jump body with their jump attribute."""
-    j = responses(landed, "tracker", "jumps").withColumn("node", parse("body"))
-    l = leaves(j.select("response_id", "activity_id", "athlete_id", "landed_at", "node"))
+    l = leaves_any_depth(responses(landed, "tracker", "jumps"))
     attr = field_numeric("leaf", "jump_attribute")
     return l.select(
         "response_id",
@@ -54,6 +53,7 @@ def jump_leaf_rows(landed: DataFrame) -> DataFrame:
         "athlete_id",
         "landed_at",
         "leaf",
+        "leaf_json",
         attr.alias("jump_attribute"),
         F.coalesce(attr > 0, F.lit(False)).alias("is_jump"),
     )
@@ -164,7 +164,7 @@ def jump_detail(landed: DataFrame, start=None, end=None) -> DataFrame:
         "jump_attribute",
         field_numeric("leaf", "height").alias("height"),
         field_numeric("leaf", "ts").alias("ts"),
-        F.to_json("leaf").alias("event"),
+        F.col("leaf_json").alias("event"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtside.functions import normalize_uuid, numeric_text
 from courtside.functions.time import iso_instant, utc_date
 from courtside.operators.enrich import set_day
-from courtside.operators.nested import leaves
+from courtside.operators.nested import leaves_any_depth
 from courtside.operators.stats import calendar_date, flat_columns, with_payload
 from courtside.plans import admin, ingest, load_index, read_models
 
@@ -283,9 +283,20 @@ def test_request_windows_example(spark):
     assert got == [(dt.date(2026, 1, 1), dt.date(2026, 1, 29)), (dt.date(2026, 1, 29), dt.date(2026, 2, 1))]
 
 
+def test_deep_nesting(spark):
+    node = {"jump_attribute": 1}
+    for _ in range(40):
+        node = {"data": [node]}
+    df = spark.createDataFrame([(1, None, None, None, json.dumps(node))], "response_id bigint, activity_id string, athlete_id string, landed_at timestamp, body string")
+    assert leaves_any_depth(df).count() == 1
+
+
 def test_leaves_survive_repartitioning(spark):
     body = json.dumps([{"data": {"basketball": [{"jump_attribute": i} for i in range(5)]}}])
-    df = spark.createDataFrame([(i, body) for i in range(20)], "response_id bigint, body string").withColumn("node", F.try_parse_json("body"))
-    a = sorted(leaves(df).select("response_id", "leaf_position").collect())
-    b = sorted(leaves(df.repartition(7)).select("response_id", "leaf_position").collect())
+    df = spark.createDataFrame(
+        [(i, None, None, None, body) for i in range(20)],
+        "response_id bigint, activity_id string, athlete_id string, landed_at timestamp, body string",
+    )
+    a = sorted(leaves_any_depth(df).select("response_id", "leaf_position").collect())
+    b = sorted(leaves_any_depth(df.repartition(7)).select("response_id", "leaf_position").collect())
     assert a == b and len(a) == 100
