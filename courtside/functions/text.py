@@ -10,9 +10,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Whitespace characters removed from both ends of text values.
+WHITESPACE = " \t\n\r\f\v"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing whitespace of any kind (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:

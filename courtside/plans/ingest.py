@@ -671,6 +671,11 @@ def wearable_run_audit(landed: DataFrame, links: DataFrame, roster: DataFrame, s
     )
 
 
+def wearable_audit(spark: SparkSession, root: str, scoped: bool = False) -> DataFrame:
+    t = _t(spark, root)
+    return wearable_run_audit(t.landed_responses, t.wearable_links, t.roster_cohort, scoped)
+
+
 def dry_run_counts(landed: DataFrame, links: DataFrame, roster: DataFrame, scoped: bool = False) -> DataFrame:
     """Valid-key record counts per eligible user and resource, zeros included."""
     users = links_for_pull(links, roster, scoped).select("whoop_user_id")
