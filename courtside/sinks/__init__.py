@@ -1,0 +1,108 @@
+"""Writers for raw appends, Load Index runs, export files and roster snapshots.
+
+Every writer targets a directory that belongs to one batch or run and
+overwrites it, so retrying a failed write replaces its own output instead of
+duplicating it.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ingest ids put the batch number in the high bits and a per-batch row
+# ordinal in the low bits: unique and increasing across batches, not gap-free.
+BATCH_SHIFT = 40
+
+
+def append_raw(df: DataFrame, table_path: str, batch_id: int, now: _dt.datetime | None = None, order_by=None) -> str:
+    """Append one staged batch to a raw table directory; never deduplicates.
+
+    Adds ``ingest_id`` (batch number in the high bits, then the row order),
+    ``synced_at`` and ``etl_ingested_at``. Returns the batch directory written.
+    """
+    now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    d = df.orderBy(*order_by) if order_by else df
+    out = d.withColumn("ingest_id", F.lit(batch_id << BATCH_SHIFT) + F.monotonically_increasing_id())
+    out = out.withColumn("synced_at", F.lit(now).cast("timestamp")).withColumn("etl_ingested_at", F.lit(now).cast("timestamp"))
+    path = f"{table_path.rstrip('/')}/batch={batch_id}"
+    out.write.mode("overwrite").parquet(path)
+    return path
+
+
+def write_load_index_run(children: DataFrame, overall: DataFrame, root: str, run_id: str, now: _dt.datetime | None = None) -> None:
+    """Persist one Load Index run: child rows first, then the parent row as the commit marker.
+
+    Readers take only runs whose parent row exists, so a run that failed
+    half-way is invisible and a retry of the same run id overwrites it.
+    """
+    now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    children.write.mode("overwrite").parquet(f"{root.rstrip('/')}/load_index_activity/run_id={run_id}")
+    parent = overall.select(
+        F.lit(run_id).alias("id"),
+        "start_date",
+        "end_date",
+        "sum_player_load",
+        "total_jump_count",
+        "load_index",
+        F.lit(now).cast("timestamp").alias("synced_at"),
+    )
+    parent.write.mode("overwrite").parquet(f"{root.rstrip('/')}/load_index_run/run_id={run_id}")
+
+
+def committed_runs(spark, root: str) -> DataFrame:
+    """Child rows of committed Load Index runs only."""
+    runs = spark.read.parquet(f"{root.rstrip('/')}/load_index_run").select(F.col("id").alias("run_id"))
+    kids = spark.read.parquet(f"{root.rstrip('/')}/load_index_activity")
+    return kids.join(runs, "run_id", "left_semi")
+
+
+def load_index_document(per_activity: DataFrame, start=None, end=None) -> DataFrame:
+    """The nested Load Index document: overall totals with the list of their activities.
+
+    One aggregation over the per-activity rows computes both the totals (a
+    ratio of sums) and the list, which holds one entry per activity of the
+    date range: that list is the document's content.
+    """
+    load = F.coalesce(F.sum("sum_player_load"), F.lit(0.0))
+    jumps = F.coalesce(F.sum("jump_count"), F.lit(0)).cast("bigint")
+    return per_activity.agg(
+        F.lit(start).cast("date").alias("start_date"),
+        F.lit(end).cast("date").alias("end_date"),
+        load.alias("sum_player_load"),
+        jumps.alias("total_jump_count"),
+        F.when(jumps > 0, load / jumps).alias("load_index"),
+        F.sort_array(
+            F.collect_list(F.struct("activity_id", "activity_name", "sum_player_load", "jump_count", "load_index_local"))
+        ).alias("activities"),
+    )
+
+
+def write_json_document(df: DataFrame, path: str) -> None:
+    """Write a one-row document DataFrame as a single JSON file under ``path``."""
+    df.coalesce(1).write.mode("overwrite").json(path)
+
+
+def write_json_array(df: DataFrame, path: str, column: str = "record", order_by=None) -> None:
+    """Write JSON-text rows as one JSON array file (the upload's input format).
+
+    Rows stream line by line through the single writer that one output file
+    needs: an opening bracket, the records (each after the first preceded by
+    a comma) and a closing bracket. No row is held in memory with the others.
+    """
+    spark = df.sparkSession
+    d = (df.orderBy(*order_by) if order_by else df).select(F.col(column).alias("value")).coalesce(1)
+    d = d.withColumn("_i", F.monotonically_increasing_id())
+    body = d.select(F.when(F.col("_i") == 0, F.col("value")).otherwise(F.concat(F.lit(","), F.col("value"))).alias("value"))
+    head = spark.createDataFrame([("[",)], "value string")
+    tail = spark.createDataFrame([("]",)], "value string")
+    head.unionByName(body).unionByName(tail).coalesce(1).write.mode("overwrite").text(path)
+
+
+def write_snapshot(df: DataFrame, base: str, version: str) -> str:
+    """Write a new snapshot version next to the existing ones; the one being read is never touched."""
+    path = f"{base.rstrip('/')}/version={version}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
