@@ -40,13 +40,19 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 def responses(landed: DataFrame, vendor: str, resources) -> DataFrame:
     """One row per distinct response of a vendor and resource(s).
 
-    The vendor and resource filters reach the Parquet scan; the copy removal
-    shuffles only the files of those resources.
+    The vendor and resource filters reach the Parquet scan. Copies are rare,
+    so bodies are not shuffled to remove them: the repeated ids are found from
+    the id column alone (a small, partially aggregated shuffle), files whose id
+    appears once pass straight through, and only the repeated files are
+    deduplicated.
     """
     if isinstance(resources, str):
         resources = [resources]
     df = landed.where((F.col("vendor") == vendor) & F.col("resource").isin(list(resources)))
-    return df.dropDuplicates(["response_id"])
+    repeated = df.groupBy("response_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select("response_id")
+    once = df.join(repeated, "response_id", "left_anti")
+    copies = df.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return once.unionByName(copies)
 
 
 def unwrap_array(v: Column, wrappers=("data",)) -> Column:
