@@ -134,7 +134,7 @@ def export_stats(landed: DataFrame, roster: DataFrame, identity: DataFrame, n: i
     )
     if scoped:
         rec = _scope_stats(rec, roster, identity).where("in_roster")
-    return rec.select("response_id", "position", "source_activity_id", F.to_json("element").alias("record"))
+    return rec.select("response_id", "position", "source_activity_id", F.coalesce("element_text", F.to_json("element")).alias("record"))
 
 
 def stats_export(spark: SparkSession, root: str, n: int = 100, scoped: bool = False) -> DataFrame:
@@ -330,7 +330,7 @@ def stage_sets(exported: DataFrame) -> DataFrame:
         *[field_number(v, k).alias(n) for k, n in SET_NUMBER_FIELDS],
         *[field_text(v, k).alias(n) for k, n in SET_TEXT_FIELDS],
         field_long(v, "repCount").cast("int").alias("rep_count"),
-        F.when(json_type(targets) == "object", F.to_json(targets)).alias("targets"),
+        F.when(json_type(targets) == "object", F.get_json_object("record", "$.targets")).alias("targets"),
         F.col("record").alias("raw"),
         "response_id",
         "line_no",

@@ -61,15 +61,27 @@ def unwrap_array(v: Column, wrappers=("data",)) -> Column:
     return F.coalesce(*candidates)
 
 
+def raw_elements(body: Column, wrappers=("data",)) -> Column:
+    """The elements of a body's array as their JSON text, exactly as written (numbers keep
+    their form), in the same shape order as ``unwrap_array``."""
+    candidates = [F.from_json(body, "array<string>")] + [
+        F.from_json(F.get_json_object(body, f"$.{k}"), "array<string>") for k in wrappers
+    ]
+    return F.coalesce(*candidates)
+
+
 def explode_elements(df: DataFrame, body: str = "body", wrappers=("data",), keep_non_objects: bool = False) -> DataFrame:
     """One row per element of each response's array, with its 0-based ``position``.
 
-    Adds ``element`` (variant) and ``is_object``. Bodies of other shapes give no rows.
+    Adds ``element`` (variant), ``element_text`` (the element's JSON as written)
+    and ``is_object``. Bodies of other shapes give no rows.
     """
     out = (
         df.withColumn("_v", parse(body))
+        .withColumn("_raw", raw_elements(F.col(body), wrappers))
         .select("*", F.posexplode(unwrap_array(F.col("_v"), wrappers)).alias("position", "element"))
-        .drop("_v", body)
+        .withColumn("element_text", F.try_element_at(F.col("_raw"), F.col("position") + 1))
+        .drop("_v", "_raw", body)
         .withColumn("is_object", is_object("element"))
     )
     if not keep_non_objects:
