@@ -170,6 +170,7 @@ def staged_stats(landed: DataFrame, roster: DataFrame, identity: DataFrame, scop
         "landed_at",
         "is_object",
         "element",
+        "element_text",
         "_athlete_text",
         act.alias("activity_id"),
         athlete.alias("athlete_id"),
@@ -792,6 +793,52 @@ __all__ = [
 ]
 
 
+# ---------------------------------------------------------------- appends to the raw tables
+
+RAW_TIMES = ("created_at", "updated_at", "etl_ingested_at")
+
+
+def append_stats(staged: DataFrame, out_root: str, batch_id: int, now=None) -> None:
+    """Append accepted stats records to the raw stats table and, when their metrics
+    parse, to the narrow session-metrics table."""
+    from courtside.sinks import append_raw
+
+    ok = staged.where(F.col("outcome") == "accepted")
+    raw = ok.select("activity_id", "athlete_id", "athlete_key", F.coalesce("element_text", F.to_json("element")).alias("stats_payload"))
+    append_raw(raw, f"{out_root}/tracker_stats", batch_id, now, order_by=["response_id", "position"])
+    metrics = ok.where("metrics_ok").select("activity_id", "athlete_id", "total_distance", "total_player_load", "field_time")
+    append_raw(metrics, f"{out_root}/session_metrics", batch_id, now, id_col="id", time_cols=("created_at",))
+
+
+def append_sets(staged: DataFrame, out_root: str, batch_id: int, now=None) -> None:
+    """Append staged sets, whole record kept in ``raw``, to the raw sets table."""
+    from courtside.sinks import append_raw
+
+    append_raw(staged.drop("response_id", "line_no"), f"{out_root}/lift_sets", batch_id, now, id_col="id", time_cols=RAW_TIMES)
+
+
+def append_profiles(staged: DataFrame, out_root: str, batch_id: int, now=None) -> None:
+    """Append staged profiles to the raw profile table."""
+    from courtside.sinks import append_raw
+
+    append_raw(staged.drop("response_id", "position"), f"{out_root}/athlete_profiles", batch_id, now, id_col="id", time_cols=RAW_TIMES)
+
+
+def append_wearable(synced: DataFrame, audit: DataFrame, out_root: str, batch_id: int, now=None) -> None:
+    """Append staged wearable records (all four resources) and the run's audit row."""
+    from courtside.sinks import append_raw
+
+    rec = synced.select(
+        "resource",
+        F.when(F.col("resource").isin("sleep", "workout"), F.col("record_key")).alias("record_id"),
+        "cycle_id",
+        "whoop_user_id",
+        "payload",
+    )
+    append_raw(rec, f"{out_root}/wearable_records", batch_id, now, order_by=["resource", "whoop_user_id"])
+    append_raw(audit, f"{out_root}/wearable_run_audit", batch_id, now, id_col="id", time_cols=("finished_at",))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 BACKFILL_WINDOWS_SQL = """

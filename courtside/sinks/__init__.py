@@ -17,16 +17,26 @@ from pyspark.sql import functions as F
 BATCH_SHIFT = 40
 
 
-def append_raw(df: DataFrame, table_path: str, batch_id: int, now: _dt.datetime | None = None, order_by=None) -> str:
+def append_raw(
+    df: DataFrame,
+    table_path: str,
+    batch_id: int,
+    now: _dt.datetime | None = None,
+    order_by=None,
+    id_col: str = "ingest_id",
+    time_cols=("synced_at", "etl_ingested_at"),
+) -> str:
     """Append one staged batch to a raw table directory; never deduplicates.
 
-    Adds ``ingest_id`` (batch number in the high bits, then the row order),
-    ``synced_at`` and ``etl_ingested_at``. Returns the batch directory written.
+    Adds the surrogate ``id_col`` (batch number in the high bits, then the row
+    order) and the pull/append times ``time_cols``. Returns the batch
+    directory written.
     """
     now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     d = df.orderBy(*order_by) if order_by else df
-    out = d.withColumn("ingest_id", F.lit(batch_id << BATCH_SHIFT) + F.monotonically_increasing_id())
-    out = out.withColumn("synced_at", F.lit(now).cast("timestamp")).withColumn("etl_ingested_at", F.lit(now).cast("timestamp"))
+    out = d.withColumn(id_col, F.lit(batch_id << BATCH_SHIFT) + F.monotonically_increasing_id())
+    for c in time_cols:
+        out = out.withColumn(c, F.lit(now).cast("timestamp"))
     path = f"{table_path.rstrip('/')}/batch={batch_id}"
     out.write.mode("overwrite").parquet(path)
     return path

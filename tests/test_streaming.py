@@ -42,3 +42,21 @@ def test_scheduled_sync_restart_adds_nothing(spark, data_dir):
     stats = _rows(ingest.stats_upload(spark, root), ["response_id", "position"])
     assert sorted((r[1], r[2]) for r in first if r[0] == "stats_upload") == stats
     assert len(first) == len(set(first))
+
+
+def test_scheduled_sync_appends_raw_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    base = tempfile.mkdtemp(prefix="sync-test-")
+    staged = scheduled.scheduled_ingest(spark, root, out=base, raw_root=os.path.join(base, "raw"))
+    raw = lambda t: spark.read.parquet(os.path.join(base, "raw", t))
+    n = {r.source: r["count"] for r in staged.groupBy("source").count().collect()}
+    assert raw("tracker_stats").count() == n["stats_upload"]
+    assert raw("lift_sets").count() == n["sets_upload"]
+    assert raw("athlete_profiles").count() == n["profiles_upload"]
+    assert raw("wearable_records").count() == n["wearable_sync"]
+    assert raw("wearable_run_audit").count() == 1
+    ids = raw("tracker_stats").select("ingest_id")
+    assert ids.distinct().count() == ids.count()
+    report = spark.read.parquet(os.path.join(base, "out", "_report"))
+    accepted = {r.source: r.records for r in report.where("outcome = 'accepted'").collect()}
+    assert accepted == n
