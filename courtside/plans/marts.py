@@ -133,7 +133,11 @@ def athlete_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_load(stats: DataFrame, identity: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per session: cohort athletes, summed and mean player load and distance (newest pulls)."""
+    """Per session: cohort athletes, summed and mean player load and distance (newest pulls).
+
+    One pass: rows are first combined per (session, day), which also yields
+    the day counts for the most common day, then rolled up per session.
+    """
     s = roster_stats(latest_stats(stats), identity, roster)
     s = s.select(
         "activity_id",
@@ -141,20 +145,20 @@ def session_load(stats: DataFrame, identity: DataFrame, roster: DataFrame) -> Da
         player_load().alias("load"),
         numeric_text(F.col("p.total_distance")).alias("distance"),
     )
-    per = s.groupBy("activity_id").agg(
-        F.count(F.lit(1)).alias("athletes"),
-        F.sum("load").alias("player_load"),
+    per_day = s.groupBy("activity_id", "day").agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.sum("load").alias("_load"),
         F.count("load").alias("_n"),
-        F.sum("distance").alias("distance"),
+        F.sum("distance").alias("_dist"),
     )
-    days = (
-        s.where(F.col("day").isNotNull())
-        .groupBy("activity_id", "day")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy("activity_id")
-        .agg(F.max_by("day", F.struct(F.col("_c"), F.negative(F.datediff("day", F.lit("1970-01-01"))))).alias("activity_date"))
+    mode_rank = F.when(F.col("day").isNotNull(), F.struct(F.col("_c"), F.negative(F.datediff("day", F.lit("1970-01-01")))))
+    out = per_day.groupBy("activity_id").agg(
+        F.max_by("day", mode_rank).alias("activity_date"),
+        F.sum("_c").alias("athletes"),
+        F.sum("_load").alias("player_load"),
+        F.sum("_n").alias("_n"),
+        F.sum("_dist").alias("distance"),
     )
-    out = per.join(days, "activity_id", "left")
     return out.select(
         "activity_id",
         "activity_date",
