@@ -560,6 +560,29 @@ WEARABLE_RESOURCES = ["sleep", "workout", "cycle", "recovery"]
 REFRESH_MARGIN_SECONDS = 300
 
 
+# Default look-back of the nightly wearable pull, in days.
+DEFAULT_LOOKBACK_DAYS = 14
+
+
+def in_lookback(df: DataFrame, ts: Column, now, days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Rows whose timestamp lies in the pull window [now - max(1, days) days, now]."""
+    now_c = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
+    span = max(1, int(days))
+    return df.where((ts >= now_c - F.expr(f"INTERVAL {span} DAYS")) & (ts <= now_c))
+
+
+def select_profiles(profiles: DataFrame, tenant: str | None = None, ids=None, group: str | None = None) -> DataFrame:
+    """Profile request filters: one tenant, a list of profile ids, membership of one group."""
+    p = profiles
+    if tenant is not None:
+        p = p.where(F.trim("tenant_id") == tenant.strip())
+    if ids is not None:
+        p = p.where(F.lower(F.trim("profile_id")).isin([i.strip().lower() for i in ids]))
+    if group is not None:
+        p = p.where(F.array_contains(F.transform(F.split(F.coalesce("group_id", F.lit("")), ","), lambda g: F.trim(g)), group.strip()))
+    return p
+
+
 def links_for_pull(links: DataFrame, roster: DataFrame | None = None, scoped: bool = False, user: str | None = None) -> DataFrame:
     """Accounts the pull may use: not flagged for reconnect and holding a refresh token."""
     l = links.where(~F.coalesce(F.col("needs_reconnect"), F.lit(False)) & F.coalesce(F.col("has_refresh_token"), F.lit(False)))

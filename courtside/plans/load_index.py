@@ -78,9 +78,18 @@ def participant_rows(landed: DataFrame) -> DataFrame:
     ).where(F.col("participant_id").isNotNull())
 
 
-def by_activity(landed: DataFrame, roster: DataFrame, identity: DataFrame, start=None, end=None, scoped: bool = False) -> DataFrame:
-    """Per in-range activity: summed load, counted jumps of listed participants, load per jump."""
-    acts = activities_in_range(landed, start, end).select("activity_id", "activity_name")
+def by_activity(
+    landed: DataFrame, roster: DataFrame, identity: DataFrame, start=None, end=None, scoped: bool = False, n: int | None = None
+) -> DataFrame:
+    """Per in-range activity: summed load, counted jumps of listed participants, load per jump.
+
+    ``n`` keeps only the first ``n`` in-range activities in listing order
+    (``n <= 0`` or None keeps all).
+    """
+    acts = activities_in_range(landed, start, end)
+    if n and n > 0:
+        acts = acts.orderBy("landed_at", "response_id", "position").limit(n)
+    acts = acts.select("activity_id", "activity_name")
     allow = build_allowlist(roster, identity) if scoped else None
     st = stats_records(landed).where("is_object").join(acts.select("activity_id"), "activity_id", "left_semi")
     if scoped:
@@ -111,9 +120,9 @@ def by_activity(landed: DataFrame, roster: DataFrame, identity: DataFrame, start
     )
 
 
-def load_index_by_activity(spark: SparkSession, root: str, start=None, end=None, scoped: bool = False) -> DataFrame:
+def load_index_by_activity(spark: SparkSession, root: str, start=None, end=None, scoped: bool = False, n: int | None = None) -> DataFrame:
     t = _t(spark, root)
-    return by_activity(t.landed_responses, t.roster_cohort, t.athlete_identity, start, end, scoped)
+    return by_activity(t.landed_responses, t.roster_cohort, t.athlete_identity, start, end, scoped, n)
 
 
 def overall(per_activity: DataFrame, start=None, end=None) -> DataFrame:
@@ -129,8 +138,8 @@ def overall(per_activity: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def load_index_overall(spark: SparkSession, root: str, start=None, end=None, scoped: bool = False) -> DataFrame:
-    return overall(load_index_by_activity(spark, root, start, end, scoped), start, end)
+def load_index_overall(spark: SparkSession, root: str, start=None, end=None, scoped: bool = False, n: int | None = None) -> DataFrame:
+    return overall(load_index_by_activity(spark, root, start, end, scoped, n), start, end)
 
 
 def run_children(per_activity: DataFrame, run_id: str) -> DataFrame:
@@ -146,9 +155,11 @@ def run_children(per_activity: DataFrame, run_id: str) -> DataFrame:
     )
 
 
-def load_index_upload(spark: SparkSession, root: str, start=None, end=None, scoped: bool = False, run_id: str | None = None) -> DataFrame:
+def load_index_upload(
+    spark: SparkSession, root: str, start=None, end=None, scoped: bool = False, run_id: str | None = None, n: int | None = None
+) -> DataFrame:
     run_id = run_id or str(_uuid.uuid4())
-    return run_children(load_index_by_activity(spark, root, start, end, scoped), run_id)
+    return run_children(load_index_by_activity(spark, root, start, end, scoped, n), run_id)
 
 
 def jump_detail(landed: DataFrame, start=None, end=None) -> DataFrame:

@@ -300,3 +300,21 @@ def test_leaves_survive_repartitioning(spark):
     a = sorted(leaves_any_depth(df).select("response_id", "leaf_position").collect())
     b = sorted(leaves_any_depth(df.repartition(7)).select("response_id", "leaf_position").collect())
     assert a == b and len(a) == 100
+
+
+def test_lookback_and_profile_filters(spark):
+    df = spark.createDataFrame([(TS - dt.timedelta(days=d),) for d in (0, 1, 13, 15)], "ts timestamp")
+    assert ingest.in_lookback(df, F.col("ts"), TS).count() == 3
+    assert ingest.in_lookback(df, F.col("ts"), TS, days=0).count() == 2
+    profiles = spark.createDataFrame(
+        [(" t1 ", "P1", "g1, g2"), ("t1", "p2", None), ("t2", "p3", "g2")], "tenant_id string, profile_id string, group_id string"
+    )
+    assert ingest.select_profiles(profiles, tenant="t1").count() == 2
+    assert ingest.select_profiles(profiles, ids=["p1", "P3"]).count() == 2
+    assert ingest.select_profiles(profiles, group="g2").count() == 2
+
+
+def test_load_index_first_n(spark):
+    landed = _load_index_landed(spark, [(100, 4), (60, 0), (40, 1)])
+    rows = load_index.by_activity(landed, _roster(spark, []), _identity(spark, []), n=2).collect()
+    assert sorted(r.activity_id for r in rows) == ["act0", "act1"]
