@@ -413,7 +413,7 @@ def _group_ids(x: Column) -> Column:
 _NODE = "struct<kind:string,elem:variant,gid:string>"
 
 
-def profile_elements(landed: DataFrame) -> DataFrame:
+def profile_elements(landed: DataFrame, keep_invalid: bool = False) -> DataFrame:
     """Profiles of every landed profile body with their group ids and body order.
 
     A body holding a flat profile list (bare, or under one of the wrapper
@@ -422,7 +422,9 @@ def profile_elements(landed: DataFrame) -> DataFrame:
     its id to profiles without their own.
 
     Columns: response_id, tenant_id, landed_at, path (array<int>, body order),
-    element (variant), groups (array<string>).
+    element (variant), groups (array<string>). With ``keep_invalid`` the
+    non-object elements and objects without a profile id are kept too, flagged
+    by ``is_object`` and ``is_profile``.
     """
     b = responses(landed, "profiles", "profiles").withColumn("_v", parse("body"))
     flat = _profile_list(F.col("_v"))
@@ -457,9 +459,13 @@ def profile_elements(landed: DataFrame) -> DataFrame:
             F.when(F.col("_done"), F.col("path")).otherwise(F.concat("path", F.array("_pos"))).alias("path"),
             F.col("_kid").alias("node"),
         )
-    out = d.where((F.col("node.kind") == "p") & _is_profile(F.col("node.elem"))).select(
+    out = d.where(F.col("node.kind") == "p").select(
         "response_id", "tenant_id", "landed_at", "path", F.col("node.elem").alias("element"), F.col("node.gid").alias("inherited")
     )
+    if not keep_invalid:
+        out = out.where(_is_profile(F.col("element")))
+    else:
+        out = out.withColumn("is_object", is_object("element")).withColumn("is_profile", _is_profile(F.col("element")))
     own = _group_ids(F.col("element"))
     groups = F.when(F.size(own) > 0, own).when(F.col("inherited").isNotNull(), F.array("inherited")).otherwise(F.array().cast("array<string>"))
     return out.withColumn("groups", groups).drop("inherited")
