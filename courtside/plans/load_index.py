@@ -181,3 +181,43 @@ def jump_detail(landed: DataFrame, start=None, end=None) -> DataFrame:
 
 def jump_detail_export(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return jump_detail(_t(spark, root).landed_responses, start, end)
+
+
+def by_athlete(landed: DataFrame, start=None, end=None) -> DataFrame:
+    """Per in-range activity and athlete: the athlete's player load, jumps and load per jump.
+
+    Stats records and jump bodies are matched on the normalised athlete UUID
+    (the record's first truthy athlete id; the jump body's context athlete).
+    Each side is aggregated per (activity, athlete) before the join.
+    """
+    acts = activities_in_range(landed, start, end).select("activity_id", "activity_name")
+    st = stats_records(landed).where("is_object").join(acts.select("activity_id"), "activity_id", "left_semi")
+    st = st.select(
+        "activity_id",
+        normalize_uuid(first_truthy_text(F.col("element"), ATHLETE_ID_PATHS)).alias("athlete_id"),
+        field_numeric("element", "total_player_load").alias("load"),
+    ).where(F.col("athlete_id").isNotNull())
+    loads = st.groupBy("activity_id", "athlete_id").agg(F.sum("load").alias("player_load"))
+    jumps = (
+        jump_leaf_rows(landed)
+        .where("is_jump")
+        .join(acts.select("activity_id"), "activity_id", "left_semi")
+        .select("activity_id", normalize_uuid("athlete_id").alias("athlete_id"))
+        .where(F.col("athlete_id").isNotNull())
+        .groupBy("activity_id", "athlete_id")
+        .agg(F.count(F.lit(1)).alias("jumps"))
+    )
+    out = loads.join(jumps, ["activity_id", "athlete_id"], "full").join(acts, "activity_id")
+    n = F.coalesce(F.col("jumps"), F.lit(0)).cast("bigint")
+    return out.select(
+        "activity_id",
+        "activity_name",
+        "athlete_id",
+        "player_load",
+        n.alias("jumps"),
+        F.when(n > 0, F.col("player_load") / n).alias("load_per_jump"),
+    )
+
+
+def athlete_load_index(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    return by_athlete(_t(spark, root).landed_responses, start, end)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -432,3 +432,38 @@ FROM scoped
 WHERE ref IN (SELECT gymaware_athlete_reference FROM roster_cohort)
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- workload ratio
+
+# Rolling windows of the acute:chronic workload ratio, in days.
+ACUTE_DAYS = 7
+CHRONIC_DAYS = 28
+
+
+def acute_chronic(days: DataFrame) -> DataFrame:
+    """Acute:chronic workload ratio per athlete and day from the athlete-day table.
+
+    acute_load sums the player load of the day and the six before it;
+    chronic_load is the mean weekly load of the day and the 27 before it
+    (their sum divided by four). Days without sessions count as zero load.
+    The window runs over each athlete's days only, whose number is bounded
+    by the calendar, so no partition grows with the session table.
+    """
+    d = days.withColumn("_n", F.datediff("day", F.lit("1970-01-01")))
+    w_acute = Window.partitionBy("gymaware_athlete_reference").orderBy("_n").rangeBetween(-(ACUTE_DAYS - 1), 0)
+    w_chronic = Window.partitionBy("gymaware_athlete_reference").orderBy("_n").rangeBetween(-(CHRONIC_DAYS - 1), 0)
+    load = F.coalesce(F.col("player_load"), F.lit(0.0))
+    out = d.select(
+        "gymaware_athlete_reference",
+        "day",
+        load.alias("day_load"),
+        F.sum(load).over(w_acute).alias("acute_load"),
+        (F.sum(load).over(w_chronic) / (CHRONIC_DAYS / ACUTE_DAYS)).alias("chronic_load"),
+    )
+    return out.withColumn("ratio", F.when(F.col("chronic_load") > 0, F.col("acute_load") / F.col("chronic_load")))
+
+
+def acute_chronic_load(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return acute_chronic(athlete_days(t.tracker_stats, t.athlete_identity, t.roster_cohort, t.lift_sets, t.wearable_records))
