@@ -471,9 +471,14 @@ def profile_elements(landed: DataFrame, keep_invalid: bool = False) -> DataFrame
     return out.withColumn("groups", groups).drop("inherited")
 
 
-def flatten_profiles(landed: DataFrame) -> DataFrame:
-    """One row per (tenant response, profile id): the first record, with group ids merged."""
-    p = profile_elements(landed)
+def flatten_profiles(landed: DataFrame, elements: DataFrame | None = None) -> DataFrame:
+    """One row per (tenant response, profile id): the first record, with group ids merged.
+
+    ``elements`` may pass precomputed ``profile_elements`` rows (invalid ones are ignored).
+    """
+    p = profile_elements(landed) if elements is None else elements
+    if "is_profile" in p.columns:
+        p = p.where("is_profile").drop("is_profile", "is_object")
     pid = F.coalesce(field_text("element", "profileId"), field_text("element", "profile_id"))
     p = p.withColumn("profile_id", pid).where(F.col("profile_id").isNotNull())
     agg = p.groupBy("response_id", "profile_id").agg(
