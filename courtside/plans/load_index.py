@@ -9,10 +9,10 @@ from __future__ import annotations
 import datetime as _dt
 import uuid as _uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions import blank_to_null, epoch_day, field, field_numeric, field_text, normalize_uuid, parse
+from courtside.functions import blank_to_null, epoch_day, field_numeric, field_text, normalize_uuid
 from courtside.operators.nested import leaves_any_depth
 from courtside.operators.scope import athlete_scope_flag, build_allowlist
 from courtside.plans.ingest import ATHLETE_ID_PATHS, first_truthy_text, stats_records, tracker_activities

@@ -26,9 +26,6 @@ _SLEEP_SCORE = T.StructType(
         T.StructField("score", T.StructType([T.StructField("sleep_performance_percentage", T.StringType())])),
     ]
 )
-_RECOVERY_SCORE = T.StructType(
-    [T.StructField("score", T.StructType([T.StructField("recovery_score", T.StringType())]))]
-)
 
 
 def _roster_refs(roster: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions import blank_to_null, strip_ws
+from courtside.functions import blank_to_null
 from courtside.operators.enrich import (
     latest_profiles,
     latest_sleep_by_user,
@@ -30,9 +30,6 @@ from courtside.operators.stats import calendar_date, flat_columns, jersey_key, n
 from courtside.session import configure
 from courtside.sources.tables import Tables
 
-STATS_COLUMNS = ["ingest_id", "activity_id", "athlete_id", "athlete_key", "stats_payload", "synced_at", "etl_ingested_at"]
-
-
 def _t(spark: SparkSession, root: str) -> Tables:
     configure(spark)
     return Tables(spark, root)
