@@ -98,17 +98,25 @@ def write_json_document(df: DataFrame, path: str) -> None:
 def write_json_array(df: DataFrame, path: str, column: str = "record", order_by=None) -> None:
     """Write JSON-text rows as one JSON array file (the upload's input format).
 
-    Rows stream line by line through the single writer that one output file
-    needs: an opening bracket, the records (each after the first preceded by
-    a comma) and a closing bracket. No row is held in memory with the others.
+    ``order_by`` columns must identify a row uniquely; without them rows keep
+    an arbitrary but stable order. Lines are an opening bracket, the records
+    (each after the first preceded by a comma) and a closing bracket, sorted
+    inside the single writer task that one output file needs.
     """
     spark = df.sparkSession
-    d = (df.orderBy(*order_by) if order_by else df).select(F.col(column).alias("value")).coalesce(1)
-    d = d.withColumn("_i", F.monotonically_increasing_id())
-    body = d.select(F.when(F.col("_i") == 0, F.col("value")).otherwise(F.concat(F.lit(","), F.col("value"))).alias("value"))
-    head = spark.createDataFrame([("[",)], "value string")
-    tail = spark.createDataFrame([("]",)], "value string")
-    head.unionByName(body).unionByName(tail).coalesce(1).write.mode("overwrite").text(path)
+    key = F.struct(*order_by) if order_by else F.struct(F.monotonically_increasing_id().alias("_i"))
+    d = df.select(F.col(column).alias("value"), key.alias("_k"))
+    first = d.agg(F.min("_k").alias("_k")).withColumn("_first", F.lit(True))
+    body = d.join(first, "_k", "left").select(
+        F.lit(1).alias("_part"),
+        "_k",
+        F.when(F.col("_first"), F.col("value")).otherwise(F.concat(F.lit(","), F.col("value"))).alias("value"),
+    )
+    edge = lambda part, text: spark.createDataFrame([(part, text)], "_part int, value string").select(
+        "_part", F.lit(None).cast(body.schema["_k"].dataType).alias("_k"), "value"
+    )
+    lines = edge(0, "[").unionByName(body).unionByName(edge(2, "]"))
+    lines.coalesce(1).sortWithinPartitions("_part", "_k").select("value").write.mode("overwrite").text(path)
 
 
 def write_snapshot(df: DataFrame, base: str, version: str) -> str:

@@ -53,3 +53,22 @@ def test_document_and_array_files(spark, sf0001):
     sinks.write_json_array(recs, os.path.join(base, "arr"))
     arr = json.loads("".join(r[0] for r in spark.read.text(os.path.join(base, "arr")).collect()))
     assert sorted(map(json.dumps, arr)) == sorted(['{"a": 1}', '{"b": 2}'])
+
+
+def test_export_files_and_load_index_run(spark, sf001):
+    from courtside.plans import exports
+
+    base = tempfile.mkdtemp(prefix="export-test-")
+    counts = exports.export_set_files(spark, sf001, os.path.join(base, "exports"))
+    sets = json.loads("".join(r[0] for r in spark.read.text(os.path.join(base, "exports", "sets")).collect()))
+    assert len(sets) == counts["sets"] > 0 and counts["reps"] > 0
+    assert len({s["reference"] for s in sets}) == len(sets)
+    run = exports.persist_load_index(spark, sf001, os.path.join(base, "li"))
+    kids = sinks.committed_runs(spark, os.path.join(base, "li"))
+    assert kids.where(F.col("run_id") == run).count() > 0
+    doc = json.loads(spark.read.text(os.path.join(base, "li", "load_index_document")).first()[0])
+    assert doc["total_jump_count"] == sum(a["jump_count"] for a in doc["activities"])
+    per_tenant = exports.upload_profiles(spark, sf001, os.path.join(base, "raw"), 7)
+    assert spark.read.parquet(os.path.join(base, "raw", "athlete_profiles")).count() == per_tenant.agg(F.sum("profiles")).first()[0]
+    reasons = {r.outcome: r.records for r in exports.upload_stats(spark, sf001, os.path.join(base, "raw"), 7).collect()}
+    assert spark.read.parquet(os.path.join(base, "raw", "tracker_stats")).count() == reasons["accepted"]
