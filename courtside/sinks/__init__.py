@@ -92,7 +92,7 @@ def load_index_document(per_activity: DataFrame, start=None, end=None) -> DataFr
 
 def write_json_document(df: DataFrame, path: str) -> None:
     """Write a one-row document DataFrame as a single JSON file under ``path``."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.repartition(1).write.mode("overwrite").json(path)
 
 
 def write_json_array(df: DataFrame, path: str, column: str = "record", order_by=None) -> None:
@@ -116,7 +116,7 @@ def write_json_array(df: DataFrame, path: str, column: str = "record", order_by=
         "_part", F.lit(None).cast(body.schema["_k"].dataType).alias("_k"), "value"
     )
     lines = edge(0, "[").unionByName(body).unionByName(edge(2, "]"))
-    lines.coalesce(1).sortWithinPartitions("_part", "_k").select("value").write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions("_part", "_k").select("value").write.mode("overwrite").text(path)
 
 
 def write_snapshot(df: DataFrame, base: str, version: str) -> str:

@@ -50,8 +50,10 @@ def test_document_and_array_files(spark, sf0001):
     parsed = json.loads(text[0][0])
     assert len(parsed["activities"]) == per.count()
     recs = spark.createDataFrame([(0, '{"a":1}'), (1, '{"b":2}')], "position int, record string")
-    sinks.write_json_array(recs, os.path.join(base, "arr"))
-    arr = json.loads("".join(r[0] for r in spark.read.text(os.path.join(base, "arr")).collect()))
+    sinks.write_json_array(recs, os.path.join(base, "arr"), order_by=["position"])
+    parts = [f for f in os.listdir(os.path.join(base, "arr")) if f.startswith("part-")]
+    assert len(parts) == 1
+    arr = json.load(open(os.path.join(base, "arr", parts[0])))
     assert sorted(map(json.dumps, arr)) == sorted(['{"a": 1}', '{"b": 2}'])
 
 
@@ -72,3 +74,22 @@ def test_export_files_and_load_index_run(spark, sf001):
     assert spark.read.parquet(os.path.join(base, "raw", "athlete_profiles")).count() == per_tenant.agg(F.sum("profiles")).first()[0]
     reasons = {r.outcome: r.records for r in exports.upload_stats(spark, sf001, os.path.join(base, "raw"), 7).collect()}
     assert spark.read.parquet(os.path.join(base, "raw", "tracker_stats")).count() == reasons["accepted"]
+
+
+def test_json_array_round_trip(spark):
+    from courtside.sources.files import read_json_export, read_ndjson
+
+    base = tempfile.mkdtemp(prefix="files-test-")
+    recs = [(i, json.dumps({"n": i, "v": i / 2})) for i in range(25)]
+    df = spark.createDataFrame(recs, "position int, record string")
+    sinks.write_json_array(df, os.path.join(base, "arr"), order_by=["position"])
+    back = read_json_export(spark, os.path.join(base, "arr"))
+    got = sorted((r.position, json.loads(r.record_text)["n"]) for r in back.collect())
+    assert got == [(i, i) for i in range(25)]
+    # A made-up NDJSON file with a blank line and a broken line.
+    nd = os.path.join(base, "nd")
+    os.makedirs(nd)
+    with open(os.path.join(nd, "a.ndjson"), "w") as f:
+        f.write('{"reference": "1"}\n\n{"reference": \n[1, 2]\n')
+    rows = read_ndjson(spark, nd).collect()
+    assert len(rows) == 3 and sum(r.is_object for r in rows) == 1 and sum(r.record is None for r in rows) == 1
