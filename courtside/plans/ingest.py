@@ -838,24 +838,37 @@ def append_stats(staged: DataFrame, out_root: str, batch_id: int, now=None) -> N
     from courtside.sinks import append_raw
 
     ok = staged.where(F.col("outcome") == "accepted")
-    raw = ok.select("activity_id", "athlete_id", "athlete_key", F.coalesce("element_text", F.to_json("element")).alias("stats_payload"))
-    append_raw(raw, f"{out_root}/tracker_stats", batch_id, now, order_by=["response_id", "position"])
-    metrics = ok.where("metrics_ok").select("activity_id", "athlete_id", "total_distance", "total_player_load", "field_time")
-    append_raw(metrics, f"{out_root}/session_metrics", batch_id, now, id_col="id", time_cols=("created_at",))
+    raw = ok.select(
+        "response_id", "position", "activity_id", "athlete_id", "athlete_key", F.coalesce("element_text", F.to_json("element")).alias("stats_payload")
+    )
+    append_raw(raw, f"{out_root}/tracker_stats", batch_id, now, order_by=["response_id", "position"], drop=("response_id", "position"))
+    metrics = ok.where("metrics_ok").select(
+        "response_id", "position", "activity_id", "athlete_id", "total_distance", "total_player_load", "field_time"
+    )
+    append_raw(
+        metrics, f"{out_root}/session_metrics", batch_id, now, order_by=["response_id", "position"], id_col="id", time_cols=("created_at",),
+        drop=("response_id", "position"),
+    )
 
 
 def append_sets(staged: DataFrame, out_root: str, batch_id: int, now=None) -> None:
     """Append staged sets, whole record kept in ``raw``, to the raw sets table."""
     from courtside.sinks import append_raw
 
-    append_raw(staged.drop("response_id", "line_no"), f"{out_root}/lift_sets", batch_id, now, id_col="id", time_cols=RAW_TIMES)
+    append_raw(
+        staged, f"{out_root}/lift_sets", batch_id, now, order_by=["response_id", "line_no"], id_col="id", time_cols=RAW_TIMES,
+        drop=("response_id", "line_no"),
+    )
 
 
 def append_profiles(staged: DataFrame, out_root: str, batch_id: int, now=None) -> None:
     """Append staged profiles to the raw profile table."""
     from courtside.sinks import append_raw
 
-    append_raw(staged.drop("response_id", "position"), f"{out_root}/athlete_profiles", batch_id, now, id_col="id", time_cols=RAW_TIMES)
+    append_raw(
+        staged, f"{out_root}/athlete_profiles", batch_id, now, order_by=["response_id", "position"], id_col="id", time_cols=RAW_TIMES,
+        drop=("response_id", "position"),
+    )
 
 
 def append_wearable(synced: DataFrame, audit: DataFrame, out_root: str, batch_id: int, now=None) -> None:
@@ -863,13 +876,15 @@ def append_wearable(synced: DataFrame, audit: DataFrame, out_root: str, batch_id
     from courtside.sinks import append_raw
 
     rec = synced.select(
+        "response_id",
+        "position",
         "resource",
         F.when(F.col("resource").isin("sleep", "workout"), F.col("record_key")).alias("record_id"),
         "cycle_id",
         "whoop_user_id",
         "payload",
     )
-    append_raw(rec, f"{out_root}/wearable_records", batch_id, now, order_by=["resource", "whoop_user_id"])
+    append_raw(rec, f"{out_root}/wearable_records", batch_id, now, order_by=["response_id", "position"], drop=("response_id", "position"))
     append_raw(audit, f"{out_root}/wearable_run_audit", batch_id, now, id_col="id", time_cols=("finished_at",))
 
 

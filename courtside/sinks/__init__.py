@@ -25,18 +25,21 @@ def append_raw(
     order_by=None,
     id_col: str = "ingest_id",
     time_cols=("synced_at", "etl_ingested_at"),
+    drop=(),
 ) -> str:
     """Append one staged batch to a raw table directory; never deduplicates.
 
     Adds the surrogate ``id_col`` (batch number in the high bits, then the row
-    order) and the pull/append times ``time_cols``. Returns the batch
-    directory written.
+    order) and the pull/append times ``time_cols``. ``order_by`` should be a
+    unique key so a recomputed task numbers its rows the same way; ``drop``
+    lists columns used only for that order. Returns the batch directory written.
     """
     now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     d = df.orderBy(*order_by) if order_by else df
     out = d.withColumn(id_col, F.lit(batch_id << BATCH_SHIFT) + F.monotonically_increasing_id())
     for c in time_cols:
         out = out.withColumn(c, F.lit(now).cast("timestamp"))
+    out = out.drop(*drop)
     path = f"{table_path.rstrip('/')}/batch={batch_id}"
     out.write.mode("overwrite").parquet(path)
     return path
