@@ -902,3 +902,11 @@ SELECT range_start, range_end,
 FROM ranges, range(0, 100000) AS t(k)
 WHERE range_start + INTERVAL (k * 28) DAY <= range_end
 """
+
+ELIGIBLE_LINKS_SQL = """
+SELECT whoop_user_id, state_label,
+       (expires_at IS NULL
+        OR expires_at <= (SELECT max(updated_at) FROM wearable_links) + INTERVAL 300 SECOND) AS needs_refresh
+FROM wearable_links
+WHERE NOT coalesce(needs_reconnect, false) AND coalesce(has_refresh_token, false)
+"""

@@ -464,3 +464,23 @@ def acute_chronic(days: DataFrame) -> DataFrame:
 def acute_chronic_load(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return acute_chronic(athlete_days(t.tracker_stats, t.athlete_identity, t.roster_cohort, t.lift_sets, t.wearable_records))
+
+DUPLICATE_PULL_REPORT_SQL = """
+WITH keyed AS (
+  SELECT 'tracker_stats' AS table_name, activity_id || '/' || athlete_key AS k, stats_payload AS p FROM tracker_stats
+  UNION ALL SELECT 'lift_sets', gymaware_reference, raw FROM lift_sets
+  UNION ALL SELECT 'athlete_profiles', tenant_id || '/' || profile_id, raw FROM athlete_profiles
+  UNION ALL SELECT 'wearable_records',
+         CASE WHEN resource IN ('sleep', 'workout') AND record_id IS NOT NULL THEN resource || '/' || record_id
+              WHEN resource IN ('cycle', 'recovery') AND cycle_id IS NOT NULL
+                   THEN resource || '/' || whoop_user_id || '/' || CAST(cycle_id AS VARCHAR) END,
+         payload
+  FROM wearable_records),
+per_key AS (
+  SELECT table_name, k, count(*) AS n, count(DISTINCT p) AS distinct_payloads, count(p) AS non_null
+  FROM keyed WHERE k IS NOT NULL GROUP BY table_name, k)
+SELECT table_name, CAST(sum(n) AS BIGINT) AS rows, count(*) AS keys,
+       count(*) FILTER (WHERE n > 1) AS repeated_keys, max(n) AS max_copies,
+       count(*) FILTER (WHERE distinct_payloads > 1 OR (non_null > 0 AND non_null < n)) AS changed_keys
+FROM per_key GROUP BY table_name
+"""

@@ -18,6 +18,8 @@ CASES = [
     (marts.identity_coverage, marts.IDENTITY_COVERAGE_SQL),
     (marts.lifting_summary, marts.LIFTING_SUMMARY_SQL),
     (ingest.backfill_windows, ingest.BACKFILL_WINDOWS_SQL),
+    (ingest.eligible_links, ingest.ELIGIBLE_LINKS_SQL),
+    (marts.duplicate_pull_report, marts.DUPLICATE_PULL_REPORT_SQL),
 ]
 
 
