@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.components import components
 from courtside.llm.words import list_array, set_hashes, shingles, sorted_sets, text_runs, words
-from courtside.session import configure, written
+from courtside.session import configure, small_side, written
 from courtside.sources.tables import read_table
 
 COORDINATES = 32
@@ -52,75 +52,73 @@ def _signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(id, n_shingles, node, signature)`` for ``docs(id, text)``; ``node`` is the set's hash, null for texts without words."""
+    """``(id, text_hash, n_shingles, node, signature)`` for ``docs(id, text)``; ``node`` is the set's hash, null for texts without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_runs(batch.column(1)):
+            for texts in text_runs(batch.column(2)):
                 values, first = sorted_sets(*shingles(words(texts), shingle_words))
                 sizes = np.diff(first)
                 some = sizes > 0
-                rows = np.cumsum(some) - 1
                 signed = np.zeros((0, COORDINATES), np.uint32)
                 if some.any():
                     signed = _signatures(values, np.append(first[:-1][some], first[-1]))
                 at = np.concatenate([[0], np.cumsum(some)]) * COORDINATES
-                assert rows[-1] + 1 == len(signed)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(texts.first, len(texts)),
+                        batch.column(1).slice(texts.first, len(texts)),
                         pa.array(sizes, pa.int64()),
                         pa.array(set_hashes(values, first).view(np.int64), pa.int64(), mask=~some),
                         list_array(signed.reshape(-1).view(np.int32), at, pa.int32()),
                     ],
-                    ["id", "n_shingles", "node", "signature"],
+                    ["id", "text_hash", "n_shingles", "node", "signature"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(run, f"id {kind}, n_shingles long, node long, signature array<int>")
+    hashed = docs.select("id", F.xxhash64("text").alias("text_hash"), "text")
+    return hashed.mapInArrow(run, f"id {kind}, text_hash long, n_shingles long, node long, signature array<int>")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``(node, shingles)``, the sorted shingle hashes of each wanted ``(id, node)``."""
+def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(node, text)`` for every node in the pairs, from the document that stands for it."""
+    members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = small_side(written(nodes.join(members, "node", "left_semi").select("node", "id", "text_hash"), "compared"))
+    keyed = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
+    same = keyed["id"].eqNullSafe(wanted["id"]) & (keyed["text_hash"] == wanted["text_hash"])
+    return keyed.join(wanted, same).select("node", "text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_runs(batch.column(0)):
-                values, first = sorted_sets(*shingles(words(texts), shingle_words))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(set_hashes(values, first).view(np.int64), pa.int64()),
-                        pa.array([values[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary()),
-                    ],
-                    ["node", "shingles"],
-                )
 
-    texts = docs.join(wanted.select("id").distinct(), "id", "left_semi").select("text")
-    sets = texts.mapInArrow(run, "node long, shingles binary")
-    return sets.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the Jaccard similarity."""
+def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose full shingle sets reach the Jaccard similarity."""
     percent = round(similarity * 100)
 
+    def sets(column: pa.Array) -> Iterator[np.ndarray]:
+        for texts in text_runs(column):
+            values, first = sorted_sets(*shingles(words(texts), shingle_words))
+            for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+                yield values[a:b]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(sets(batch.column(2)), sets(batch.column(3))):
                 small, large = (x, y) if len(x) <= len(y) else (y, x)
                 at = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 common = int((large[at] == small).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    texts = written(_texts(docs, nodes, pairs), "compared-texts")
+    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    return written(both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long"), "links")
 
 
 def _posted(nodes: DataFrame, matches: int) -> DataFrame:
-    """``(value, node, size, signature)``: each set under its rarest coordinate-value pairs that other sets have too."""
+    """``(value, node, size, marks)``: each set under its rarest coordinate-value pairs that other sets have too.
+
+    ``marks`` holds one byte per coordinate: sets that agree on a coordinate have the same mark.
+    """
     listed = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
         "node", F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(F.col("value").cast("long").bitwiseAND(F.lit(0xFFFFFFFF))).alias("value")
     )
@@ -132,12 +130,13 @@ def _posted(nodes: DataFrame, matches: int) -> DataFrame:
         .withColumn("alone", F.lit(COORDINATES) - F.count("*").over(own))
         .filter(F.col("alone") + F.col("rank") <= COORDINATES - matches + 1)
     )
-    return ranked.select("node", "value").join(nodes.select("node", F.col("n_shingles").alias("size"), "signature"), "node")
+    marks = F.transform("signature", lambda v: v.bitwiseAND(F.lit(127)).cast("byte"))
+    return ranked.select("node", "value").join(nodes.select("node", F.col("n_shingles").alias("size"), marks.alias("marks")), "node")
 
 
 def _agree(matches: int, similarity: float) -> F.Column:
     """Whether two posted sets can be similar: by their sizes, and by the coordinates they agree on."""
-    same = F.aggregate(F.zip_with("x.signature", "y.signature", lambda p, q: (p == q).cast("int")), F.lit(0), lambda s, v: s + v)
+    same = F.aggregate(F.zip_with("x.marks", "y.marks", lambda p, q: (p == q).cast("int")), F.lit(0), lambda s, v: s + v)
     percent = round(similarity * 100)
     return (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")) & (same >= matches)
 
@@ -156,32 +155,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     """
     matches = match_threshold(similarity)
     found = written(shingle_sets(docs, shingle_words), "shingle-sets")
-    nodes = written(
-        found.filter("node is not null")
-        .groupBy("node")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
-        "nodes",
-    )
+    distinct = found.filter("node is not null").groupBy("node")
+    nodes = distinct.agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("one"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+    nodes = written(nodes.select("node", "one.id", "one.text_hash", "n_shingles", "signature"), "nodes")
     posted = written(_posted(nodes, matches), "postings")
 
     # One comparison per set: with the smallest similar-looking set among the first ones of its posting lists.
-    firsts = posted.groupBy("value").agg(F.min(F.struct("node", "size", "signature")).alias("y"))
+    firsts = posted.groupBy("value").agg(F.min(F.struct("node", "size", "marks")).alias("y"))
     leads = (
-        posted.select("value", F.struct("node", "size", "signature").alias("x"))
+        posted.select("value", F.struct("node", "size", "marks").alias("x"))
         .join(firsts, "value")
         .filter(F.col("x.node") > F.col("y.node"))
         .filter(_agree(matches, similarity))
         .groupBy(F.col("x.node").alias("a"))
         .agg(F.min("y.node").alias("b"))
     )
-    wanted = nodes.join(posted.select("node").distinct(), "node", "left_semi").select("id", "node")
-    sets = written(_full_sets(docs, wanted, shingle_words), "full-sets")
-    links = written(_confirmed(leads, sets, similarity), "links")
+    links = _confirmed(docs, nodes, written(leads, "leads"), shingle_words, similarity)
     groups = components(links)
 
     # Then every similar-looking pair that the first links leave in different components.
     placed = posted.join(groups, "node", "left").select(
-        "value", F.struct("node", "size", "signature", F.coalesce("component", "node").alias("component")).alias("x")
+        "value", F.struct("node", "size", "marks", F.coalesce("component", "node").alias("component")).alias("x")
     )
     split = placed.groupBy("value").agg(F.min("x.component").alias("low"), F.max("x.component").alias("high")).filter("low < high")
     open_lists = written(placed.join(split, "value", "left_semi"), "open-lists")
@@ -192,7 +186,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    more = written(_confirmed(rest, sets, similarity), "links")
+    more = _confirmed(docs, nodes, written(rest, "pairs"), shingle_words, similarity)
     groups = components(links.unionByName(more))
 
     placed = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
