@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs depend on for correct results (dates are UTC days) and
 # for runtime re-planning of joins and skewed partitions.
@@ -57,3 +58,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``most_rows`` rows; a larger one is joined by a shuffle.
+
+    Counts the rows, so pass a stored table of narrow rows.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
