@@ -77,6 +77,15 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[Texts]:
         i = j
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
+    """A hash of each byte span ``data[start:end]``."""
+    n = len(data)
+    powers, inverse = _powers(1 << max(22, n.bit_length()))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(codes[data] * powers[:n], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 @dataclass
 class Words:
     """Words of a run of texts; text ``i`` has words ``first[i]:first[i + 1]``."""
@@ -104,11 +113,7 @@ def words(texts: Texts, is_word: np.ndarray = NOT_SPACE, fold: bool = True, boun
     after[-1] = False
     after[bounds[bounds > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    size = 1 << max(22, int(n).bit_length())
-    powers, inverse = _powers(size)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED if fold else _CODES)[data] * powers[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = span_hashes(data, starts, ends, _FOLDED if fold else _CODES)
     return Words(starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
