@@ -213,16 +213,14 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``docs`` with ``ids`` (array of int, empty for null and empty texts) and ``n_tokens``; clashing columns are replaced."""
     docs = docs.drop("ids", "n_tokens")
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema) + "ids array<int>, n_tokens int"
-    at = docs.columns.index("text")
+    names, at = [*docs.columns, "ids", "n_tokens"], docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_runs(batch.column(at)):
                 ids, first = encode_texts(pieces, texts)
                 rows = batch.slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, list_array(ids, first, pa.int32()), pa.array(np.diff(first), pa.int32())], [*docs.columns, "ids", "n_tokens"]
-                )
+                yield pa.RecordBatch.from_arrays([*rows.columns, list_array(ids, first, pa.int32()), pa.array(np.diff(first), pa.int32())], names)
 
     return docs.mapInArrow(run, schema)
 
@@ -231,7 +229,7 @@ def decode(rows: DataFrame, pieces: Pieces) -> DataFrame:
     """``rows`` with ``decoded``, the text of their ``ids``; null ids give null."""
     rows = rows.drop("decoded")
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema) + "decoded string"
-    at = rows.columns.index("ids")
+    names, at = [*rows.columns, "decoded"], rows.columns.index("ids")
     flat = np.frombuffer(b"".join(pieces.bytes_of), np.uint8)
     begin = np.concatenate([[0], np.cumsum([len(b) for b in pieces.bytes_of])])
 
@@ -244,7 +242,7 @@ def decode(rows: DataFrame, pieces: Pieces) -> DataFrame:
                     continue
                 data, _ = _gathered(flat, begin, row.values.to_numpy())
                 texts.append(data[1:].tobytes().decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*rows.columns, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
 
     return rows.mapInArrow(run, schema)
 
