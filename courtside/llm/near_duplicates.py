@@ -6,9 +6,10 @@ they agree on at least ``match_threshold`` coordinates. Such a pair must agree
 on one of its ``COORDINATES - match_threshold + 1`` rarest pairs, so only these are
 merged; common values are skipped. Links are confirmed on the full shingle sets.
 
-Large groups of copies stay cheap. Equal sets are one node. Sets are first compared
-with one earlier set per posting list; after that, only sets that are not yet in the
-same component are compared with each other.
+Large groups of copies stay cheap. Equal sets are one node. Each set is first
+compared with the most typical set that it shares a posting list with. After that,
+only sets are compared that are not yet in the same component and share one of
+their rarest shingles, as similar sets must.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from courtside.llm.components import components
+from courtside.llm.rarity import bucket_counts, prefixes, rarest_first
 from courtside.llm.words import list_array, set_hashes, shingles, sorted_sets, text_runs, words
 from courtside.session import configure, small_side, written
 from courtside.sources.tables import read_table
@@ -30,6 +32,7 @@ from courtside.sources.tables import read_table
 COORDINATES = 32
 # Chance that a pair just at the similarity threshold agrees on fewer coordinates than required.
 MISS = 1e-6
+LEADER_ROUNDS = 2
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 63, (2, COORDINATES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -80,17 +83,37 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return hashed.mapInArrow(run, f"id {kind}, text_hash long, n_shingles long, node long, signature array<int>")
 
 
-def _texts(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(node, text)`` for every node in the pairs, from the document that stands for it."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """``(node, text)`` for every ``node`` of ``members``, from the document that stands for it."""
     wanted = small_side(written(nodes.join(members, "node", "left_semi").select("node", "id", "text_hash"), "compared"))
     keyed = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
     same = keyed["id"].eqNullSafe(wanted["id"]) & (keyed["text_hash"] == wanted["text_hash"])
-    return keyed.join(wanted, same).select("node", "text")
+    return written(keyed.join(wanted, same).select("node", "text"), "compared-texts")
 
 
-def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes whose full shingle sets reach the Jaccard similarity."""
+def _rare_shingles(texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """``(node, shingle, ahead)``: the rarest shingles of each text, by which similar ones must meet, and how many lie from each on."""
+
+    def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in text_runs(batch.column(0)):
+            yield shingles(words(part), shingle_words)[0]
+
+    counts = texts.sparkSession.sparkContext.broadcast(bucket_counts(texts.select("text"), tokens))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_runs(batch.column(1)):
+                found = rarest_first(*shingles(words(part), shingle_words), counts.value)
+                values, first, ahead = prefixes(*found, similarity)
+                node = batch.column(0).slice(part.first, len(part)).to_numpy()
+                columns = [np.repeat(node, np.diff(first)), values.view(np.int64), ahead]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "shingle", "ahead"])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, shingle long, ahead long")
+
+
+def confirmed(texts: DataFrame, pairs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose full shingle sets reach the Jaccard similarity, from ``texts(node, text)``."""
     percent = round(similarity * 100)
 
     def sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -109,14 +132,15 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, shingle_word
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    texts = written(_texts(docs, nodes, pairs), "compared-texts")
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     return written(both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long"), "links")
 
 
 def _posted(nodes: DataFrame, matches: int) -> DataFrame:
-    """``(value, node, size, marks)``: each set under its rarest coordinate-value pairs that other sets have too.
+    """``(value, node, size, weight, marks)``: each set under its rarest coordinate-value pairs that other sets have too.
 
+    ``weight`` counts the postings under all of a set's pairs. In a group of edited
+    copies it is largest for the text that most of them come from.
     ``marks`` holds one byte per coordinate: sets that agree on a coordinate have the same mark.
     """
     listed = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
@@ -128,10 +152,11 @@ def _posted(nodes: DataFrame, matches: int) -> DataFrame:
         listed.join(shared, "value")
         .withColumn("rank", F.row_number().over(own.orderBy("posts", "value")))
         .withColumn("alone", F.lit(COORDINATES) - F.count("*").over(own))
+        .withColumn("weight", F.sum("posts").over(own))
         .filter(F.col("alone") + F.col("rank") <= COORDINATES - matches + 1)
     )
     marks = F.transform("signature", lambda v: v.bitwiseAND(F.lit(127)).cast("byte"))
-    return ranked.select("node", "value").join(nodes.select("node", F.col("n_shingles").alias("size"), marks.alias("marks")), "node")
+    return ranked.select("node", "value", "weight").join(nodes.select("node", F.col("n_shingles").alias("size"), marks.alias("marks")), "node")
 
 
 def _agree(matches: int, similarity: float) -> F.Column:
@@ -141,6 +166,12 @@ def _agree(matches: int, similarity: float) -> F.Column:
     return (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")) & (same >= matches)
 
 
+def meets(m: F.Column, n: F.Column, ahead: F.Column, similarity: float) -> F.Column:
+    """Whether sets of sizes ``m`` and ``n`` can be similar if the first token that they share has this many from it on."""
+    percent = round(similarity * 100)
+    return (100 + percent) * ahead >= percent * (m + n)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group documents whose sets of word shingles have at least this Jaccard similarity.
 
@@ -160,34 +191,48 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     nodes = written(nodes.select("node", "one.id", "one.text_hash", "n_shingles", "signature"), "nodes")
     posted = written(_posted(nodes, matches), "postings")
 
-    # One comparison per set: with the smallest similar-looking set among the first ones of its posting lists.
-    firsts = posted.groupBy("value").agg(F.min(F.struct("node", "size", "marks")).alias("y"))
+    # One comparison per set: with the heaviest similar-looking set among the heaviest ones of its posting lists.
+    post = F.struct("weight", "node", "size", "marks")
+    heaviest = posted.groupBy("value").agg(F.max(post).alias("y"))
     leads = (
-        posted.select("value", F.struct("node", "size", "marks").alias("x"))
-        .join(firsts, "value")
-        .filter(F.col("x.node") > F.col("y.node"))
+        posted.select("value", post.alias("x"))
+        .join(heaviest, "value")
+        .filter(F.col("x.node") != F.col("y.node"))
         .filter(_agree(matches, similarity))
         .groupBy(F.col("x.node").alias("a"))
-        .agg(F.min("y.node").alias("b"))
+        .agg(F.max(F.struct("y.weight", "y.node")).alias("y"))
+        .select("a", F.col("y.node").alias("b"))
     )
-    links = _confirmed(docs, nodes, written(leads, "leads"), shingle_words, similarity)
+    leads = written(leads, "leads")
+    texts = _texts(docs, nodes, leads.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    links = confirmed(texts, leads, shingle_words, similarity)
     groups = components(links)
 
-    # Then every similar-looking pair that the first links leave in different components.
-    placed = posted.join(groups, "node", "left").select(
-        "value", F.struct("node", "size", "marks", F.coalesce("component", "node").alias("component")).alias("x")
-    )
+    # Then the sets that still look like one of another component, wherever they share a rare shingle.
+    post = F.struct("node", "size", "marks", F.coalesce("component", "node").alias("component"))
+    placed = posted.join(groups, "node", "left").select("value", post.alias("x"))
     split = placed.groupBy("value").agg(F.min("x.component").alias("low"), F.max("x.component").alias("high")).filter("low < high")
-    open_lists = written(placed.join(split, "value", "left_semi"), "open-lists")
-    rest = (
-        open_lists.join(open_lists.select("value", F.col("x").alias("y")), "value")
-        .filter((F.col("x.node") > F.col("y.node")) & (F.col("x.component") != F.col("y.component")))
-        .filter(_agree(matches, similarity))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(docs, nodes, written(rest, "pairs"), shingle_words, similarity)
-    groups = components(links.unionByName(more))
+    lists = written(placed.join(split, "value", "left_semi"), "split-lists")
+    x, y = lists.alias("p"), lists.select(F.col("value").alias("other"), F.col("x").alias("y")).alias("q")
+    alike = (F.col("x.component") != F.col("y.component")) & _agree(matches, similarity)
+    unsure = written(x.join(y, (F.col("value") == F.col("other")) & alike, "left_semi").select("x").dropDuplicates(["x"]), "unsure")
+    texts = _texts(docs, nodes, unsure.select("x.node"))
+    rare = _rare_shingles(texts, shingle_words, similarity).join(unsure.withColumn("node", F.col("x.node")), "node").select("node", "shingle", "ahead", "x")
+    rare = written(rare, "rare-shingles")
+    for turn in range(LEADER_ROUNDS + 1):
+        own = F.struct("x.node", "x.size", "x.marks", F.coalesce("component", "node").alias("component"))
+        current = rare.join(groups, "node", "left").select("shingle", "ahead", own.alias("x"))
+        if turn < LEADER_ROUNDS:
+            # Most links of a large group are found by comparing each set with one other per shingle, another one each round.
+            chosen = current.groupBy("shingle").agg(F.min_by("x", F.xxhash64(F.lit(turn), "x.node")).alias("y"))
+            order = F.lit(True)
+        else:
+            chosen = current.select("shingle", F.col("ahead").alias("ahead_y"), F.col("x").alias("y"))
+            order = (F.col("x.node") > F.col("y.node")) & meets(F.col("x.size"), F.col("y.size"), F.least("ahead", "ahead_y"), similarity)
+        pairs = current.alias("p").join(chosen.withColumnRenamed("shingle", "other").alias("q"), (F.col("shingle") == F.col("other")) & order & alike)
+        pairs = written(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "pairs")
+        links = links.unionByName(confirmed(texts, pairs, shingle_words, similarity))
+        groups = components(links)
 
     placed = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("id").alias("component_id"))
