@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.words import text_runs
+from courtside.llm.words import text_runs, with_fields
 from courtside.session import configure, written
 from courtside.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def measures(docs: DataFrame, model: Model) -> DataFrame:
     Both are null for null and empty texts.
     """
     rest = [c for c in docs.columns if c != "text"]
-    schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in rest) + "lean double, density double"
+    schema = with_fields(docs, rest, "lean double, density double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packers = []
@@ -142,6 +142,13 @@ def with_score(docs: DataFrame, model: Model | None) -> DataFrame:
     return measures(docs.drop("score", "lean", "density"), model).withColumn("score", F.coalesce(curve, F.lit(0.0))).drop("lean", "density")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs(doc_id, text, ...)`` whose text scores at least ``threshold``, by a model fitted on the labels."""
+    model = fit(docs.select(F.col("doc_id").alias("id"), "text"), learnable(labels))
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return with_score(rows, model).filter(F.col("score") >= threshold).select("row.*")
+
+
 def learnable(labels: DataFrame) -> DataFrame:
     """``(id, label)`` of the labelled documents outside the held-out fifth."""
     return labels.filter(~_held_out()).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.words import Texts, Words, list_array, shingles, sorted_sets, text_runs, words
+from courtside.llm.words import Texts, Words, list_array, shingles, sorted_sets, text_runs, with_fields, words
 from courtside.session import configure, written
 from courtside.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def _repeated_lines(texts: Texts, found: Words) -> np.ndarray:
 def text_features(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` replaced by its counts and histograms; a null text counts as empty."""
     rest = [c for c in docs.columns if c != "text"]
-    schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in rest) + FEATURES
+    schema = with_fields(docs, rest, FEATURES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, order, likely = _vocabulary_index()
@@ -173,7 +173,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     features = written(text_features(docs.drop(*made)), "text-features")
     known = references(features)
     rest = [c for c in features.columns if c not in ("classes", "common")]
-    schema = "".join(f"`{c}` {features.schema[c].dataType.simpleString()}, " for c in rest) + "class_distance double, word_distance double"
+    schema = with_fields(features, rest, "class_distance double, word_distance double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -32,7 +32,6 @@ from courtside.sources.tables import read_table
 COORDINATES = 32
 # Chance that a pair just at the similarity threshold agrees on fewer coordinates than required.
 MISS = 1e-6
-LEADER_ROUNDS = 2
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 63, (2, COORDINATES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -176,8 +175,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     """Group documents whose sets of word shingles have at least this Jaccard similarity.
 
     ``docs`` has ``id`` (a number) and ``text``. Returns one row per input row:
-    ``id``, ``n_shingles`` (size of the set), ``component_id`` (smallest id reachable
-    over links, the row's own included) and ``kept`` (whether that is the row's own id).
+    ``id``, ``text_hash``, ``n_shingles`` (size of the set), ``component_id`` (smallest
+    id reachable over links, the row's own included), ``kept`` (whether that is the
+    row's own id) and ``first`` (whether its text is also the first under that id).
     Words are split at ASCII white space and compared without ASCII case. A text
     with fewer words than a shingle has its whole word sequence as its one shingle.
     Null texts and texts without words are linked with nothing and kept. Rows that
@@ -219,31 +219,49 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     texts = _texts(docs, nodes, unsure.select("x.node"))
     rare = _rare_shingles(texts, shingle_words, similarity).join(unsure.withColumn("node", F.col("x.node")), "node").select("node", "shingle", "ahead", "x")
     rare = written(rare, "rare-shingles")
-    for turn in range(LEADER_ROUNDS + 1):
+    # Most links of a large group are found by comparing each set with one other per shingle, and most of the others
+    # between sets that agree on as many coordinates as similar ones do on average. The last round leaves nothing out.
+    for least_matches in (None, round(similarity * COORDINATES), matches):
         own = F.struct("x.node", "x.size", "x.marks", F.coalesce("component", "node").alias("component"))
         current = rare.join(groups, "node", "left").select("shingle", "ahead", own.alias("x"))
-        if turn < LEADER_ROUNDS:
-            # Most links of a large group are found by comparing each set with one other per shingle, another one each round.
-            chosen = current.groupBy("shingle").agg(F.min_by("x", F.xxhash64(F.lit(turn), "x.node")).alias("y"))
-            order = F.lit(True)
+        if least_matches is None:
+            chosen = current.groupBy("shingle").agg(F.min_by("x", F.xxhash64("x.node")).alias("y"))
+            looks = alike
         else:
             chosen = current.select("shingle", F.col("ahead").alias("ahead_y"), F.col("x").alias("y"))
-            order = (F.col("x.node") > F.col("y.node")) & meets(F.col("x.size"), F.col("y.size"), F.least("ahead", "ahead_y"), similarity)
-        pairs = current.alias("p").join(chosen.withColumnRenamed("shingle", "other").alias("q"), (F.col("shingle") == F.col("other")) & order & alike)
+            looks = (F.col("x.node") > F.col("y.node")) & meets(F.col("x.size"), F.col("y.size"), F.least("ahead", "ahead_y"), similarity)
+            looks = looks & (F.col("x.component") != F.col("y.component")) & _agree(least_matches, similarity)
+        pairs = current.alias("p").join(chosen.withColumnRenamed("shingle", "other").alias("q"), (F.col("shingle") == F.col("other")) & looks)
         pairs = written(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "pairs")
         links = links.unionByName(confirmed(texts, pairs, shingle_words, similarity))
         groups = components(links)
 
-    placed = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = placed.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = placed.join(least, "component").select("node", "component_id")
-    linked = found.filter("node is not null").join(named, "node").select("id", "n_shingles", "component_id")
-    alone = found.filter("node is null").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
+    placed = nodes.select("node", "id", "text_hash").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = placed.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")).alias("one"))
+    named = placed.join(least, "component").select("node", F.col("one.id").alias("component_id"), F.col("one.text_hash").alias("first_hash"))
+    linked = found.filter("node is not null").join(named, "node").select("id", "text_hash", "n_shingles", "component_id", "first_hash")
+    alone = found.filter("node is null").select("id", "text_hash", "n_shingles", F.col("id").alias("component_id"), F.col("text_hash").alias("first_hash"))
+    kept = F.col("id").eqNullSafe(F.col("component_id"))
+    return linked.unionByName(alone).select("*", kept.alias("kept"), (kept & (F.col("text_hash") == F.col("first_hash"))).alias("first")).drop("first_hash")
+
+
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the row with the smallest id stays.
+
+    Of rows that repeat that id, the one with the smallest text hash stays, and of
+    rows equal in id and text any one. Rows without words all stay, but repeated ones.
+    """
+    groups = near_duplicates(docs.select(F.col(id_column).alias("id"), "text"), shingle_words, similarity)
+    first = written(groups.filter("first").groupBy("id", "text_hash").agg(F.count("*").alias("rows")), "first-documents")
+    key = F.col(id_column).eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_hash"))
+    stay = docs.join(small_side(first.select(F.col("id").alias("first_id"), F.col("text_hash").alias("first_hash"))), key, "left_semi")
+    if first.filter("rows > 1").isEmpty():
+        return stay
+    return stay.withColumn("first_hash", F.xxhash64("text")).dropDuplicates([id_column, "first_hash"]).drop("first_hash")
 
 
 def document_groups(spark: SparkSession, root: str, shingle_words: int = 2, similarity: float = 0.8) -> DataFrame:
     """Near-duplicate groups of the stored documents, on shingles of two words."""
     configure(spark)
     docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
-    return near_duplicates(docs, shingle_words, similarity).withColumnRenamed("id", "doc_id")
+    return near_duplicates(docs, shingle_words, similarity).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")

@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.words import Texts, list_array, span_hashes, text_runs
+from courtside.llm.words import Texts, list_array, span_hashes, text_runs, with_fields
 from courtside.session import configure
 from courtside.sources.tables import read_table
 
@@ -212,7 +212,7 @@ def decode_ids(p: Pieces, ids: list[int] | np.ndarray) -> str:
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``docs`` with ``ids`` (array of int, empty for null and empty texts) and ``n_tokens``; clashing columns are replaced."""
     docs = docs.drop("ids", "n_tokens")
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema) + "ids array<int>, n_tokens int"
+    schema = with_fields(docs, docs.columns, "ids array<int>, n_tokens int")
     names, at = [*docs.columns, "ids", "n_tokens"], docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +228,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
 def decode(rows: DataFrame, pieces: Pieces) -> DataFrame:
     """``rows`` with ``decoded``, the text of their ``ids``; null ids give null."""
     rows = rows.drop("decoded")
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema) + "decoded string"
+    schema = with_fields(rows, rows.columns, "decoded string")
     names, at = [*rows.columns, "decoded"], rows.columns.index("ids")
     flat = np.frombuffer(b"".join(pieces.bytes_of), np.uint8)
     begin = np.concatenate([[0], np.cumsum([len(b) for b in pieces.bytes_of])])

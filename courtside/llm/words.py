@@ -13,6 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Texts are worked on in runs of about this many bytes; a longer text is a run of its own.
 RUN_BYTES = 4 << 20
@@ -168,3 +170,8 @@ def set_hashes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 def list_array(values: np.ndarray, first: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column from flat values and the start of each row's."""
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values, kind))
+
+
+def with_fields(df: DataFrame, columns: list[str], added: str) -> StructType:
+    """The schema of some columns of ``df`` followed by the ``added`` fields, given as in SQL."""
+    return StructType([df.schema[c] for c in columns] + StructType.fromDDL(added).fields)
