@@ -253,11 +253,11 @@ def one_of_each(docs: DataFrame, id_column: str = "doc_id", shingle_words: int =
     """
     groups = near_duplicates(docs.select(F.col(id_column).alias("id"), "text"), shingle_words, similarity)
     first = written(groups.filter("first").groupBy("id", "text_hash").agg(F.count("*").alias("rows")), "first-documents")
-    key = F.col(id_column).eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_hash"))
-    stay = docs.join(small_side(first.select(F.col("id").alias("first_id"), F.col("text_hash").alias("first_hash"))), key, "left_semi")
-    if first.filter("rows > 1").isEmpty():
-        return stay
-    return stay.withColumn("first_hash", F.xxhash64("text")).dropDuplicates([id_column, "first_hash"]).drop("first_hash")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_column).alias("row_id"), F.xxhash64("text").alias("row_hash"))
+    stay = rows.join(small_side(first), F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("text_hash")), "left_semi")
+    if not first.filter("rows > 1").isEmpty():
+        stay = stay.dropDuplicates(["row_id", "row_hash"])
+    return stay.select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str, shingle_words: int = 2, similarity: float = 0.8) -> DataFrame:
