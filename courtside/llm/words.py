@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Texts are worked on in runs of about this many bytes; a longer text is a run of its own.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 _BYTE = np.arange(256)
 # Words are runs of bytes other than space, tab, newline, vertical tab, form feed and carriage return.
@@ -30,7 +30,7 @@ _CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) * n
 _FOLDED = _CODES[np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE)]
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
     out = []
@@ -82,7 +82,7 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[Texts]:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
     """A hash of each byte span ``data[start:end]``."""
     n = len(data)
-    powers, inverse = _powers(1 << max(22, n.bit_length()))
+    powers, inverse = _powers(1 << max(20, (n - 1).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(codes[data] * powers[:n], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
