@@ -44,13 +44,14 @@ def _leaf_batches(batches):
         rows = []
         for rec in pdf.itertuples(index=False):
             try:
-                doc = json.loads(rec.body)
-            except (TypeError, ValueError):
+                # NaN and Infinity are no JSON; like a missing number they become null.
+                doc = json.loads(rec.body, parse_constant=lambda _: None)
+            except (TypeError, ValueError, RecursionError):
                 continue
             found = []
             _walk(doc, (), found)
             for pos, leaf in enumerate(found):
-                rows.append((rec.response_id, rec.activity_id, rec.athlete_id, rec.landed_at, pos, json.dumps(leaf, allow_nan=True)))
+                rows.append((rec.response_id, rec.activity_id, rec.athlete_id, rec.landed_at, pos, json.dumps(leaf, allow_nan=False)))
         yield pd.DataFrame(rows, columns=_LEAF_FIELDS + ["leaf_position", "leaf_json"])
 
 
@@ -60,7 +61,8 @@ def leaves_any_depth(df: DataFrame, body: str = "body") -> DataFrame:
     Bodies are parsed and walked inside their task on Arrow batches; Spark
     partitions the bodies, so no body moves to the driver or to another task.
     ``leaf_position`` numbers the leaves of a body 0, 1, ... in body order and
-    ``leaf`` is the leaf as a variant.
+    ``leaf`` is the leaf as a variant. Bodies that are no JSON, or nested deeper
+    than the parser's stack, have no leaves.
     """
     schema = "response_id bigint, activity_id string, athlete_id string, landed_at timestamp, leaf_position int, leaf_json string"
     src = df.select(*_LEAF_FIELDS, F.col(body).alias("body"))

@@ -36,7 +36,7 @@ def export_set_files(
     return counts
 
 
-def export_stats_file(spark: SparkSession, root: str, out: str, n: int = 100, scoped: bool = False) -> None:
+def export_stats_file(spark: SparkSession, root: str, out: str, n: int = 0, scoped: bool = False) -> None:
     """Write the per-athlete stats export (the upload's input) as one JSON array file."""
     rows = ingest.stats_export(spark, root, n=n, scoped=scoped)
     sinks.write_json_array(rows, out, order_by=["response_id", "position"])

@@ -122,8 +122,11 @@ def _scope_stats(df: DataFrame, roster: DataFrame, identity: DataFrame) -> DataF
     )
 
 
-def export_stats(landed: DataFrame, roster: DataFrame, identity: DataFrame, n: int = 100, scoped: bool = False) -> DataFrame:
-    """Per-athlete stats records of the first ``n`` listed activities, tagged with their activity."""
+def export_stats(landed: DataFrame, roster: DataFrame, identity: DataFrame, n: int = 0, scoped: bool = False) -> DataFrame:
+    """Per-athlete stats records of the listed activities (the first ``n`` if positive), tagged with their activity.
+
+    ``record`` is the record as JSON with its activity set as ``source_activity_id``.
+    """
     acts = tracker_activities(landed)
     if n and n > 0:
         acts = acts.orderBy("landed_at", "response_id", "position").limit(n)
@@ -134,10 +137,13 @@ def export_stats(landed: DataFrame, roster: DataFrame, identity: DataFrame, n: i
     )
     if scoped:
         rec = _scope_stats(rec, roster, identity).where("in_roster")
-    return rec.select("response_id", "position", "source_activity_id", F.coalesce("element_text", F.to_json("element")).alias("record"))
+    fields = F.map_filter(F.try_variant_get("element", "$", "map<string,variant>"), lambda k, _: k != "source_activity_id")
+    tag = F.create_map(F.lit("source_activity_id"), F.to_variant_object(F.array("source_activity_id")))
+    tag = F.transform_values(tag, lambda _, v: F.try_variant_get(v, "$[0]", "variant"))
+    return rec.select("response_id", "position", "source_activity_id", F.to_json(F.map_concat(fields, tag)).alias("record"))
 
 
-def stats_export(spark: SparkSession, root: str, n: int = 100, scoped: bool = False) -> DataFrame:
+def stats_export(spark: SparkSession, root: str, n: int = 0, scoped: bool = False) -> DataFrame:
     t = _t(spark, root)
     return export_stats(t.landed_responses, t.roster_cohort, t.athlete_identity, n=n, scoped=scoped)
 
@@ -428,21 +434,27 @@ def profile_elements(landed: DataFrame, keep_invalid: bool = False) -> DataFrame
     """
     b = responses(landed, "profiles", "profiles").withColumn("_v", parse("body"))
     flat = _profile_list(F.col("_v"))
+    groups = array_of(field("_v", "groups"))
+    # Where top groups hold profiles themselves ("d"), groups inside them are not searched.
+    direct = F.exists(groups, lambda g: F.coalesce(F.size(array_of(field(g, "profiles"))) > 0, F.lit(False)))
     top = F.coalesce(
         F.transform(flat, lambda e: F.struct(F.lit("p").alias("kind"), e.alias("elem"), F.lit(None).cast("string").alias("gid"))),
-        F.transform(array_of(field("_v", "groups")), lambda g: F.struct(F.lit("g").alias("kind"), g.alias("elem"), F.lit(None).cast("string").alias("gid"))),
+        F.transform(groups, lambda g: F.struct(F.when(direct, "d").otherwise("g").alias("kind"), g.alias("elem"), F.lit(None).cast("string").alias("gid"))),
     )
     d = b.select("response_id", "tenant_id", "landed_at", F.posexplode(top).alias("_pos", "node")).select(
         "response_id", "tenant_id", "landed_at", F.array("_pos").alias("path"), "node"
     )
     for _ in range(GROUP_DEPTH):
         n = F.col("node")
-        gid = F.coalesce(F.try_variant_get(field(n["elem"], "id"), "$", "string"), n["gid"])
+        named = [F.try_variant_get(field(n["elem"], k), "$", "string") for k in ("id", "groupId", "group_id")]
+        gid = F.coalesce(*named, n["gid"])
         as_node = lambda kind: (lambda e: F.struct(F.lit(kind).alias("kind"), e.alias("elem"), gid.alias("gid")))
         kids = F.when(n["kind"] == "p", F.array(n)).otherwise(
             F.concat(
                 F.coalesce(F.transform(array_of(field(n["elem"], "profiles")), as_node("p")), F.array().cast(f"array<{_NODE}>")),
-                F.coalesce(F.transform(array_of(field(n["elem"], "groups")), as_node("g")), F.array().cast(f"array<{_NODE}>")),
+                F.when(n["kind"] == "g", F.coalesce(F.transform(array_of(field(n["elem"], "groups")), as_node("g")), F.array().cast(f"array<{_NODE}>"))).otherwise(
+                    F.array().cast(f"array<{_NODE}>")
+                ),
             )
         )
         d = d.select(

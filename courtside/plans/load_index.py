@@ -42,9 +42,16 @@ def activities_in_range(landed: DataFrame, start=None, end=None) -> DataFrame:
     return a
 
 
-def jump_leaf_rows(landed: DataFrame) -> DataFrame:
-    """Leaf events of every landed jump body with their jump attribute."""
-    l = leaves_any_depth(responses(landed, "tracker", "jumps"))
+def jump_leaf_rows(landed: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Leaf events of the landed jump bodies with their jump attribute.
+
+    ``wanted`` holds the context columns (activity, athlete) of the bodies to walk;
+    others are dropped before they reach the Python step.
+    """
+    bodies = responses(landed, "tracker", "jumps")
+    if wanted is not None:
+        bodies = bodies.join(wanted, wanted.columns, "left_semi")
+    l = leaves_any_depth(bodies)
     attr = field_numeric("leaf", "jump_attribute")
     return l.select(
         "response_id",
@@ -102,9 +109,8 @@ def by_activity(
         parts = athlete_scope_flag(parts, allow, F.col("participant_jersey"), F.col("participant_id")).where("in_roster")
     parts = parts.select("activity_id", F.col("participant_id").alias("athlete_id")).distinct()
     jumps = (
-        jump_leaf_rows(landed)
+        jump_leaf_rows(landed, parts)
         .where("is_jump")
-        .join(parts, ["activity_id", "athlete_id"], "left_semi")
         .groupBy("activity_id")
         .agg(F.count(F.lit(1)).alias("jump_count"))
     )
@@ -165,7 +171,7 @@ def load_index_upload(
 def jump_detail(landed: DataFrame, start=None, end=None) -> DataFrame:
     """One row per jump of in-range activities with the event's own fields kept as JSON."""
     acts = activities_in_range(landed, start, end).select("activity_id", "activity_name")
-    l = jump_leaf_rows(landed).where("is_jump").join(acts, "activity_id")
+    l = jump_leaf_rows(landed, acts.select("activity_id")).where("is_jump").join(acts, "activity_id")
     return l.select(
         "response_id",
         "leaf_position",
@@ -199,9 +205,8 @@ def by_athlete(landed: DataFrame, start=None, end=None) -> DataFrame:
     ).where(F.col("athlete_id").isNotNull())
     loads = st.groupBy("activity_id", "athlete_id").agg(F.sum("load").alias("player_load"))
     jumps = (
-        jump_leaf_rows(landed)
+        jump_leaf_rows(landed, acts.select("activity_id"))
         .where("is_jump")
-        .join(acts.select("activity_id"), "activity_id", "left_semi")
         .select("activity_id", normalize_uuid("athlete_id").alias("athlete_id"))
         .where(F.col("athlete_id").isNotNull())
         .groupBy("activity_id", "athlete_id")

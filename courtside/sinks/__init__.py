@@ -9,12 +9,21 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Ingest ids put the batch number in the high bits and a per-batch row
-# ordinal in the low bits: unique and increasing across batches, not gap-free.
-BATCH_SHIFT = 40
+
+def _last_id(spark: SparkSession, table_path: str, batch_id: int, id_col: str) -> int:
+    """Largest id in the batches of a raw table other than ``batch_id``; -1 when there is none."""
+    try:
+        stored = spark.read.parquet(table_path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return -1
+        raise
+    last = stored.where(F.col("batch") != batch_id).agg(F.max(id_col)).first()[0]
+    return -1 if last is None else last
 
 
 def append_raw(
@@ -29,14 +38,15 @@ def append_raw(
 ) -> str:
     """Append one staged batch to a raw table directory; never deduplicates.
 
-    Adds the surrogate ``id_col`` (batch number in the high bits, then the row
-    order) and the pull/append times ``time_cols``. ``order_by`` should be a
-    unique key so a recomputed task numbers its rows the same way; ``drop``
-    lists columns used only for that order. Returns the batch directory written.
+    Adds the surrogate ``id_col`` (above all ids of the table's other batches, in
+    row order, not gap-free) and the pull/append times ``time_cols``. ``order_by``
+    should be a unique key so a recomputed task numbers its rows the same way;
+    ``drop`` lists columns used only for that order. Appends to one table must run
+    one after another. Returns the batch directory written.
     """
     now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     d = df.orderBy(*order_by) if order_by else df
-    out = d.withColumn(id_col, F.lit(batch_id << BATCH_SHIFT) + F.monotonically_increasing_id())
+    out = d.withColumn(id_col, F.lit(_last_id(df.sparkSession, table_path, batch_id, id_col) + 1) + F.monotonically_increasing_id())
     for c in time_cols:
         out = out.withColumn(c, F.lit(now).cast("timestamp"))
     out = out.drop(*drop)

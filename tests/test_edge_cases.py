@@ -318,3 +318,20 @@ def test_load_index_first_n(spark):
     landed = _load_index_landed(spark, [(100, 4), (60, 0), (40, 1)])
     rows = load_index.by_activity(landed, _roster(spark, []), _identity(spark, []), n=2).collect()
     assert sorted(r.activity_id for r in rows) == ["act0", "act1"]
+
+
+def test_jump_beside_a_number_that_is_no_json_counts(spark):
+    """The bodies are made for the test: one holds NaN, one is nested deeper than any parser's stack."""
+    bodies = ['[{"jump_attribute": 3, "height": NaN}]', "[" * 60_000 + "]" * 60_000]
+    landed = _landed(spark, [{"vendor": "tracker", "resource": "jumps", "activity_id": ACT, "athlete_id": A, "body": b} for b in bodies])
+    rows = load_index.jump_leaf_rows(landed).collect()
+    assert [(r.jump_attribute, r.is_jump) for r in rows] == [(3.0, True)]
+
+
+def test_profiles_in_top_groups_hide_deeper_ones(spark):
+    inner = {"groupId": "in", "profiles": [{"profileId": "deep"}]}
+    direct = {"groups": [{"groupId": "top", "profiles": [{"profileId": "p"}], "groups": [inner]}]}
+    nested = {"groups": [{"group_id": "top", "groups": [inner]}]}
+    for body, expected in ((direct, {("p", "top")}), (nested, {("deep", "in")})):
+        landed = _landed(spark, [{"vendor": "profiles", "resource": "profiles", "tenant_id": "t", "body": json.dumps(body)}])
+        assert {(r.profile_id, r.group_id) for r in ingest.flatten_profiles(landed).collect()} == expected

@@ -27,6 +27,14 @@ def test_append_raw_retry_replaces(spark):
     assert b1 < b2
 
 
+def test_ids_stay_unique_over_batches_of_many_partitions(spark):
+    base = tempfile.mkdtemp(prefix="sink-test-")
+    for batch in (1, 2):
+        sinks.append_raw(spark.range(300).repartition(150), base, batch)
+    ids = spark.read.parquet(base).agg(F.count("*"), F.countDistinct("ingest_id")).first()
+    assert tuple(ids) == (600, 600)
+
+
 def test_load_index_run_commit_marker(spark, sf0001):
     base = tempfile.mkdtemp(prefix="sink-test-")
     per = load_index.load_index_by_activity(spark, sf0001)
