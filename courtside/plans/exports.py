@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtside import sinks
 from courtside.plans import ingest, load_index
 from courtside.plans.read_models import _t
+from courtside.session import scratch_path, written
 
 
 def export_set_files(
@@ -78,3 +79,53 @@ def upload_stats(spark: SparkSession, root: str, raw_root: str, batch_id: int, s
         return staged.groupBy("outcome").agg(F.count(F.lit(1)).alias("records")).persist()
     finally:
         staged.unpersist()
+
+
+# ---------------------------------------------------------------- jobs that write and return their rows
+
+# Each writes under ``out``, by default a new folder in the shared checkpoint folder, and
+# returns the rows that it wrote.
+
+
+def stats_export(spark: SparkSession, root: str, out: str | None = None, n: int = 0, scoped: bool = False) -> DataFrame:
+    """Write the tagged stats records of the listed activities as one JSON array file."""
+    rows = written(ingest.stats_export(spark, root, n, scoped), "stats-records")
+    sinks.write_json_array(rows, out or scratch_path(spark, "stats-export"), order_by=["response_id", "position"])
+    return rows
+
+
+def sets_export(
+    spark: SparkSession, root: str, out: str | None = None, start=None, end=None, modified_since=None, scoped: bool = False
+) -> DataFrame:
+    """Write the exported barbell sets as one JSON array file."""
+    rows = written(ingest.sets_export(spark, root, start, end, modified_since, scoped), "set-records")
+    sinks.write_json_array(rows, out or scratch_path(spark, "sets-export"), order_by=["response_id", "line_no"])
+    return rows
+
+
+def jump_detail_export(spark: SparkSession, root: str, out: str | None = None, start=None, end=None) -> DataFrame:
+    """Write the jump events of the activities in range as one JSON array file."""
+    rows = written(load_index.jump_detail_export(spark, root, start, end), "jump-events")
+    sinks.write_json_array(rows, out or scratch_path(spark, "jump-export"), column="event", order_by=["response_id", "leaf_position"])
+    return rows
+
+
+def load_index_upload(
+    spark: SparkSession, root: str, out: str | None = None, start=None, end=None, scoped: bool = False, run_id: str | None = None
+) -> DataFrame:
+    """Store one Load Index run, child rows first, and return them."""
+    run_id = run_id or str(_uuid.uuid4())
+    per = written(load_index.load_index_by_activity(spark, root, start, end, scoped), "load-index")
+    children = load_index.run_children(per, run_id)
+    sinks.write_load_index_run(children, load_index.overall(per, start, end), out or scratch_path(spark, "load-index-run"), run_id)
+    return children
+
+
+def load_index_document(spark: SparkSession, root: str, out: str | None = None, start=None, end=None, scoped: bool = False) -> DataFrame:
+    """Write one Load Index run as a nested JSON document: totals, and activities in the order of their first listing."""
+    listed = load_index.activities_in_range(_t(spark, root).landed_responses, start, end)
+    listed = listed.select("activity_id", F.struct("landed_at", "response_id", "position").alias("listed"))
+    per = load_index.load_index_by_activity(spark, root, start, end, scoped).join(listed, "activity_id")
+    document = written(sinks.load_index_document(per, start, end), "load-index-document")
+    sinks.write_json_document(document, out or scratch_path(spark, "load-index-document"))
+    return document

@@ -87,8 +87,11 @@ def load_index_document(per_activity: DataFrame, start=None, end=None) -> DataFr
 
     One aggregation over the per-activity rows computes both the totals (a
     ratio of sums) and the list, which holds one entry per activity of the
-    date range: that list is the document's content.
+    date range: that list is the document's content, in the order of the
+    ``listed`` column if there is one, else of the activity ids.
     """
+    order = "listed" if "listed" in per_activity.columns else "activity_id"
+    entry = F.struct("activity_id", "activity_name", "sum_player_load", "jump_count", "load_index_local")
     load = F.coalesce(F.sum("sum_player_load"), F.lit(0.0))
     jumps = F.coalesce(F.sum("jump_count"), F.lit(0)).cast("bigint")
     return per_activity.agg(
@@ -97,15 +100,13 @@ def load_index_document(per_activity: DataFrame, start=None, end=None) -> DataFr
         load.alias("sum_player_load"),
         jumps.alias("total_jump_count"),
         F.when(jumps > 0, load / jumps).alias("load_index"),
-        F.sort_array(
-            F.collect_list(F.struct("activity_id", "activity_name", "sum_player_load", "jump_count", "load_index_local"))
-        ).alias("activities"),
+        F.transform(F.sort_array(F.collect_list(F.struct(order, entry.alias("entry")))), lambda x: x["entry"]).alias("activities"),
     )
 
 
 def write_json_document(df: DataFrame, path: str) -> None:
     """Write a one-row document DataFrame as a single JSON file under ``path``."""
-    df.repartition(1).write.mode("overwrite").json(path)
+    df.repartition(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
 def write_json_array(df: DataFrame, path: str, column: str = "record", order_by=None) -> None:

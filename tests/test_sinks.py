@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from courtside import sinks
-from courtside.plans import load_index
+from courtside.plans import exports, load_index
 
 
 def test_append_raw_retry_replaces(spark):
@@ -101,3 +101,17 @@ def test_json_array_round_trip(spark):
         f.write('{"reference": "1"}\n\n{"reference": \n[1, 2]\n')
     rows = read_ndjson(spark, nd).collect()
     assert len(rows) == 3 and sum(r.is_object for r in rows) == 1 and sum(r.record is None for r in rows) == 1
+
+
+def test_export_jobs_write_what_they_return(spark, sf001):
+    base = tempfile.mkdtemp(prefix="sink-test-")
+    for job, column in ((exports.stats_export, "record"), (exports.sets_export, "record"), (exports.jump_detail_export, "event")):
+        out = os.path.join(base, job.__name__)
+        rows = [json.loads(r[column]) for r in job(spark, sf001, out).collect()]
+        stored = json.loads("\n".join(r.value for r in spark.read.text(out).coalesce(1).collect()))
+        assert rows and sorted(map(str, stored)) == sorted(map(str, rows))
+    document = exports.load_index_document(spark, sf001, os.path.join(base, "document")).first().asDict(True)
+    stored = json.loads(spark.read.text(os.path.join(base, "document")).first().value)
+    assert stored == document and document["activities"]
+    children = exports.load_index_upload(spark, sf001, os.path.join(base, "run"), run_id="r")
+    assert sinks.committed_runs(spark, os.path.join(base, "run")).count() == children.count() > 0
