@@ -1,9 +1,9 @@
 """Remove lines that repeat earlier lines of the corpus, exactly or nearly.
 
-A line is the set of its five-word shingles. Sets are ordered by how rare their
-shingles are in the corpus, and only the rarest ones are posted: by prefix, position
-and size filters, similar lines must meet there. Candidates are verified by their
-exact Jaccard similarity, and the later line of each similar pair goes.
+A line is the set of its words. Sets are ordered by how rare their words are in the
+corpus, and only the rarest ones are posted: by prefix, position and size filters,
+similar lines must meet there. Candidates are verified by their exact Jaccard
+similarity, and the later line of each similar pair goes.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from courtside.llm.words import Texts, Words, set_hashes, shingles, text_runs, w
 from courtside.session import configure, small_side, written
 from courtside.sources.tables import read_table
 
-SHINGLE_WORDS = 5
+# A line is compared word by word, so that one changed word costs one token.
+TOKEN_WORDS = 1
 
 
 def _line_words(texts: Texts, least_words: int) -> tuple[np.ndarray, np.ndarray, Words]:
@@ -40,20 +41,20 @@ def _line_words(texts: Texts, least_words: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _lines(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
-    """``(id, text_hash, line, node, size, rare)`` per line; ``rare`` holds ``(shingle, ahead)`` postings, once per run of texts for equal sets."""
+    """``(id, text_hash, line, node, size, rare)`` per line; ``rare`` holds ``(word, ahead)`` postings, once per run of texts for equal sets."""
 
     def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for texts in text_runs(batch.column(0)):
-            yield shingles(_line_words(texts, least_words)[2], SHINGLE_WORDS)[0]
+            yield shingles(_line_words(texts, least_words)[2], TOKEN_WORDS)[0]
 
     counts = docs.sparkSession.sparkContext.broadcast(bucket_counts(docs.select("text"), tokens))
-    posting = pa.struct([("shingle", pa.int64()), ("ahead", pa.int32())])
+    posting = pa.struct([("word", pa.int64()), ("ahead", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_runs(batch.column(2)):
                 text, number, found = _line_words(texts, least_words)
-                sets, first = rarest_first(*shingles(found, SHINGLE_WORDS), counts.value)
+                sets, first = rarest_first(*shingles(found, TOKEN_WORDS), counts.value)
                 node = set_hashes(sets, first)
                 values, begin, ahead = prefixes(sets, first, similarity)
                 new = ~pd.Series(node).duplicated().to_numpy()
@@ -74,7 +75,7 @@ def _lines(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, text_hash long, line int, node long, size int, rare array<struct<shingle: long, ahead: int>>"
+    schema = f"id {kind}, text_hash long, line int, node long, size int, rare array<struct<word: long, ahead: int>>"
     return docs.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
@@ -82,7 +83,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
     """``(id, text_hash, lines)``: the numbers (from 0) of lines in ``docs(id, text)`` that repeat an earlier line.
 
     Lines come in the order of ``id`` (null last), text hash and line number. A line
-    goes if its shingle set equals that of an earlier line or reaches the Jaccard
+    goes if its word set equals that of an earlier line or reaches the Jaccard
     similarity with one, whether or not that line stays. Lines with fewer than
     ``least_words`` words always stay. Rows equal in id and text count as one document.
     Documents that lose nothing are not listed.
@@ -91,23 +92,23 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "line")
     firsts = written(lines.groupBy("node").agg(F.min(place).alias("place"), F.first("size").alias("size")), "first-lines")
 
-    # Postings of shingles that only one set has are dropped where they meet, after one shuffle.
+    # Postings of words that only one set has are dropped where they meet, after one shuffle.
     posted = lines.filter("size(rare) > 0").select("node", F.inline("rare"))
-    meeting = W.partitionBy("shingle")
+    meeting = W.partitionBy("word")
     shared = posted.withColumn("low", F.min("node").over(meeting)).withColumn("high", F.max("node").over(meeting)).filter("low < high")
-    shared = written(shared.select("shingle", "ahead", "node").distinct().join(firsts, "node"), "shared-shingles")
+    shared = written(shared.select("word", "ahead", "node").distinct().join(firsts, "node"), "shared-words")
 
     # First every line against the earliest line of each of its lists, then the rest against all earlier ones.
-    x = shared.select("shingle", "ahead", "node", "place", "size").alias("x")
+    x = shared.select("word", "ahead", "node", "place", "size").alias("x")
     fits = meets(F.col("x.size"), F.col("y.size"), F.least("x.ahead", "y.ahead"), similarity)
-    earlier = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("y.place") < F.col("x.place"))
-    earliest = shared.groupBy("shingle").agg(F.min(F.struct("place", "node", "size", "ahead")).alias("y")).select("shingle", "y.*").alias("y")
+    earlier = (F.col("x.word") == F.col("y.word")) & (F.col("y.place") < F.col("x.place"))
+    earliest = shared.groupBy("word").agg(F.min(F.struct("place", "node", "size", "ahead")).alias("y")).select("word", "y.*").alias("y")
     pair = [F.col("x.node").alias("a"), F.col("y.node").alias("b")]
     leads = written(x.join(earliest, earlier & fits).select(*pair).distinct(), "pairs")
-    similar = confirmed(_line_texts(docs, firsts, leads), leads, SHINGLE_WORDS, similarity).select(F.col("a").alias("node")).distinct()
-    open_lines = shared.join(similar, "node", "left_anti").select("shingle", "ahead", "node", "place", "size").alias("x")
+    similar = confirmed(_line_texts(docs, firsts, leads), leads, TOKEN_WORDS, similarity).select(F.col("a").alias("node")).distinct()
+    open_lines = shared.join(similar, "node", "left_anti").select("word", "ahead", "node", "place", "size").alias("x")
     rest = written(open_lines.join(shared.alias("y"), earlier & fits).select(*pair).distinct().join(leads, ["a", "b"], "left_anti"), "pairs")
-    more = confirmed(_line_texts(docs, firsts, rest), rest, SHINGLE_WORDS, similarity).select(F.col("a").alias("node")).distinct()
+    more = confirmed(_line_texts(docs, firsts, rest), rest, TOKEN_WORDS, similarity).select(F.col("a").alias("node")).distinct()
 
     gone = similar.unionByName(more).distinct().withColumn("similar", F.lit(True))
     fate = firsts.join(gone, "node", "left").select("node", F.col("place").alias("first_place"), "similar")

@@ -11,7 +11,7 @@ def test_removed_lines_equal_brute_force(documents):
     for i, h, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1])):
         for n, line in enumerate((text or "").split("\n")):
             if len(word_list(line)) >= 5:
-                own = shingle_set(line, 5)
+                own = shingle_set(line, 1)
                 if any(similar(own, other) for other in earlier):
                     expected.setdefault((i, h), []).append(n)
                 earlier.append(own)
@@ -19,6 +19,12 @@ def test_removed_lines_equal_brute_force(documents):
     assert expected
 
 
+def test_one_changed_word_does_not_hide_a_repeat(spark):
+    line = "all seats in the upper ring are sold out for tonight again"
+    docs = spark.createDataFrame([(1, line), (2, f"own words of the second text\n{line.replace('ring', 'tier')}")], "id long, text string")
+    assert [(r.id, r.lines) for r in repeated_lines(docs).collect()] == [(2, [1])]
+
+
 def test_lines_are_cut_and_other_columns_stay(spark):
     line = "one two three four five six seven"
     rows = [(1, f"{line}\nshort", "x"), (2, f"own text\n{line}\nshort", "y"), (3, None, "z"), (4, line, None)]
