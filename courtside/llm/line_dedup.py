@@ -3,7 +3,8 @@
 A line is the set of its words. Sets are ordered by how rare their words are in the
 corpus, and only the rarest ones are posted: by prefix, position and size filters,
 similar lines must meet there. Candidates are verified by their exact Jaccard
-similarity, and the later line of each similar pair goes.
+similarity, and the later line of each similar pair goes. A short line is one token,
+its whole word sequence, so it goes only where it repeats an earlier line word by word.
 """
 
 from __future__ import annotations
@@ -27,17 +28,23 @@ from courtside.sources.tables import read_table
 TOKEN_WORDS = 1
 
 
-def _line_words(texts: Texts, least_words: int) -> tuple[np.ndarray, np.ndarray, Words]:
-    """Text and number of each line with at least ``least_words`` words, and the words of these lines."""
+def _line_tokens(texts: Texts, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and number of each line that has words, the hashes of its tokens, and where each line's begin."""
     breaks = np.flatnonzero(texts.data == 10) + 1
     bounds = np.unique(np.concatenate([texts.bounds, breaks]))
     found = words(texts, bounds=bounds)
     text = np.searchsorted(texts.bounds, bounds[:-1], side="right") - 1
     number = np.arange(len(text)) - np.searchsorted(bounds, texts.bounds)[text]
-    long = np.diff(found.first) >= least_words
-    kept = np.repeat(long, np.diff(found.first))
-    first = np.concatenate([[0], np.cumsum(np.diff(found.first)[long])])
-    return text[long], number[long], Words(found.starts[kept], found.ends[kept], found.hashes[kept], first)
+    counts = np.diff(found.first)
+    some, short = counts > 0, counts < least_words
+    first = np.concatenate([[0], np.cumsum(np.where(short, some, counts))])
+    tokens = np.zeros(first[-1], np.uint64)
+    whole = np.repeat(short, np.diff(first))
+    for mask, at, size in ((short, whole, least_words), (~short, ~whole, TOKEN_WORDS)):
+        own = np.repeat(mask, counts)
+        part = Words(found.starts[own], found.ends[own], found.hashes[own], np.concatenate([[0], np.cumsum(counts[mask])]))
+        tokens[at] = shingles(part, size)[0]
+    return text[some], number[some], tokens, np.append(first[:-1][some], first[-1])
 
 
 def _lines(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
@@ -45,7 +52,7 @@ def _lines(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
 
     def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for texts in text_runs(batch.column(0)):
-            yield shingles(_line_words(texts, least_words)[2], TOKEN_WORDS)[0]
+            yield _line_tokens(texts, least_words)[2]
 
     counts = docs.sparkSession.sparkContext.broadcast(bucket_counts(docs.select("text"), tokens))
     posting = pa.struct([("word", pa.int64()), ("ahead", pa.int32())])
@@ -53,8 +60,8 @@ def _lines(docs: DataFrame, least_words: int, similarity: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_runs(batch.column(2)):
-                text, number, found = _line_words(texts, least_words)
-                sets, first = rarest_first(*shingles(found, TOKEN_WORDS), counts.value)
+                text, number, *found = _line_tokens(texts, least_words)
+                sets, first = rarest_first(*found, counts.value)
                 node = set_hashes(sets, first)
                 values, begin, ahead = prefixes(sets, first, similarity)
                 new = ~pd.Series(node).duplicated().to_numpy()
@@ -84,8 +91,9 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
 
     Lines come in the order of ``id`` (null last), text hash and line number. A line
     goes if its word set equals that of an earlier line or reaches the Jaccard
-    similarity with one, whether or not that line stays. Lines with fewer than
-    ``least_words`` words always stay. Rows equal in id and text count as one document.
+    similarity with one, whether or not that line stays. A line with fewer than
+    ``least_words`` words goes only if it has the same words in the same order as an
+    earlier one. Lines without words always stay. Rows equal in id and text count as one document.
     Documents that lose nothing are not listed.
     """
     lines = written(_lines(docs, least_words, similarity), "lines")

@@ -10,8 +10,8 @@ def test_removed_lines_equal_brute_force(documents):
     earlier, expected = [], {}
     for i, h, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1])):
         for n, line in enumerate((text or "").split("\n")):
-            if len(word_list(line)) >= 5:
-                own = shingle_set(line, 1)
+            if word_list(line):
+                own = shingle_set(line, 1 if len(word_list(line)) >= 5 else 5)
                 if any(similar(own, other) for other in earlier):
                     expected.setdefault((i, h), []).append(n)
                 earlier.append(own)
@@ -25,12 +25,18 @@ def test_one_changed_word_does_not_hide_a_repeat(spark):
     assert [(r.id, r.lines) for r in repeated_lines(docs).collect()] == [(2, [1])]
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    docs = [(1, "All rights reserved.\nno\n\nno no no no no"), (2, "\nall  RIGHTS reserved.\nreserved. all rights\nNo\nno no")]
+    found = repeated_lines(spark.createDataFrame(docs, "id long, text string")).collect()
+    assert [(r.id, r.lines) for r in found] == [(2, [1, 3])]
+
+
 def test_lines_are_cut_and_other_columns_stay(spark):
     line = "one two three four five six seven"
     rows = [(1, f"{line}\nshort", "x"), (2, f"own text\n{line}\nshort", "y"), (3, None, "z"), (4, line, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lines string")
     got = sorted(tuple(r) for r in without_repeated_lines(docs).collect())
-    assert got == [(1, f"{line}\nshort", "x"), (2, "own text\nshort", "y"), (3, None, "z"), (4, "", None)]
+    assert got == [(1, f"{line}\nshort", "x"), (2, "own text", "y"), (3, None, "z"), (4, "", None)]
 
 
 def test_empty_table(no_documents):
