@@ -6,6 +6,7 @@ stands in a document, one of the document's windows lies wholly inside it. Windo
 match within ``RADIUS`` differing bits: fingerprints that close agree on one of
 ``RADIUS + 1`` blocks, so a join on blocks finds them all. The passage of the item's
 length around each match is then compared with the item on weighted word shingles.
+Shorter items are looked up word for word at every place of a document.
 
 Everything is DataFrame expressions. The bits of a fingerprint are majority votes
 of word hashes; votes for 15 bits are counted side by side in one number.
@@ -60,6 +61,11 @@ def _blocks(bits: Column) -> Column:
     return F.inline(F.array(*[F.struct(F.lit(b).alias("block"), part(b).alias("part")) for b in range(RADIUS + 1)]))
 
 
+def _hashes(words: Column) -> Column:
+    """The hash of each word."""
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
 def _shingles(words: Column) -> Column:
     """Distinct hashes of all runs of ``SHINGLE_WORDS`` words."""
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1), lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
@@ -74,6 +80,17 @@ def _weighted_items(items: DataFrame) -> DataFrame:
     return pairs.select("item_id", "words", F.col("pairs.shingle").alias("shingles"), F.col("pairs.weight").alias("weights"))
 
 
+def _exact_places(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where ``docs(id, text_hash, h)``, with ``h`` the hashes of a text's words, hold items too short for the window search word for word."""
+    short = items.select("item_id", word_list(F.col("text")).alias("words")).filter(F.size("words").between(1, 2 * WINDOW - 2))
+    short = written(short.select("item_id", F.size("words").alias("n_words"), F.xxhash64(_hashes(F.col("words"))).alias("run")).distinct(), "short-items")
+    lengths = [r.n_words for r in short.select("n_words").distinct().collect()]  # fewer than 2 * WINDOW - 1
+    each = docs.filter(F.lit(bool(lengths))).select("*", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("n_words")).filter(F.size("h") >= F.col("n_words"))
+    runs = F.transform(F.sequence(F.lit(0), F.size("h") - F.col("n_words")), lambda i: F.xxhash64(F.slice("h", i + 1, F.col("n_words"))))
+    runs = each.select("id", "text_hash", "n_words", F.posexplode(runs).alias("start", "run"))
+    return runs.join(small_side(short), ["n_words", "run"]).select("id", "text_hash", "item_id", "start", "n_words", F.lit(1.0).alias("similarity"))
+
+
 def leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Passages of ``docs(id, text)`` that repeat an item of ``items(item_id, text)``.
 
@@ -81,19 +98,18 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFra
     document text and item: the most similar passage, the first of equals, with
     ``start`` counted in words from 0. Similarity is the weight of the shared
     five-word shingles over that of all shingles of item and passage. Items with
-    fewer than ``2 * WINDOW - 1`` words are not searched for: so few words can meet by
-    chance. Null and blank texts have no passages. Equal rows give one result.
+    fewer than ``2 * WINDOW - 1`` words are found only where they stand word for word. Null
+    and blank texts have no passages. Equal rows give one result.
     """
-    items = written(_weighted_items(items), "items")
-    hashes = lambda words: F.transform(words, lambda w: F.xxhash64(w))
-    sought = items.select("item_id", F.size("words").alias("length"), hashes(F.col("words")).alias("h"))
+    listed, items = items, written(_weighted_items(items), "items")
+    sought = items.select("item_id", F.size("words").alias("length"), _hashes(F.col("words")).alias("h"))
     sought = sought.select("item_id", "length", "h", F.explode(F.sequence(F.lit(0), F.col("length") - WINDOW)).alias("offset"))
     sought = sought.select("item_id", "length", "offset", fingerprint(F.slice("h", F.col("offset") + 1, WINDOW)).alias("item_bits"))
     sought = small_side(written(sought.select("*", _blocks(F.col("item_bits"))), "item-windows"))
 
     keyed = docs.select("id", F.xxhash64("text").alias("text_hash"), word_list(F.col("text")).alias("words"))
-    tiles = keyed.select("id", "text_hash", _once(hashes(F.col("words"))).alias("h")).filter(F.size("h") >= WINDOW)
-    tiles = tiles.select("id", "text_hash", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("h") - WINDOW, F.lit(WINDOW)), lambda i: F.slice("h", i + 1, WINDOW))).alias("tile", "window"))
+    hashed = keyed.select("id", "text_hash", _once(_hashes(F.col("words"))).alias("h"))
+    tiles = hashed.filter(F.size("h") >= WINDOW).select("id", "text_hash", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("h") - WINDOW, F.lit(WINDOW)), lambda i: F.slice("h", i + 1, WINDOW))).alias("tile", "window"))
     tiles = tiles.select("id", "text_hash", (F.col("tile") * WINDOW).alias("at"), fingerprint(F.col("window")).alias("bits"))
     near = F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS
     met = tiles.select("*", _blocks(F.col("bits"))).alias("d").join(sought.alias("i"), (F.col("d.block") == F.col("i.block")) & (F.col("d.part") == F.col("i.part")) & near)
@@ -116,7 +132,8 @@ def leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFra
     shared = total(F.zip_with("shingles", "weights", lambda s, w: F.when(F.array_contains("own", s), w).otherwise(0.0)))
     every = total(F.col("weights")) + F.size(F.array_except("own", "shingles"))
     scored = found.select("id", "text_hash", "item_id", "start", F.size("passage").alias("n_words"), (shared / every).alias("similarity"))
-    best = scored.filter(F.col("similarity") >= similarity).groupBy("id", "text_hash", "item_id")
+    scored = scored.filter(F.col("similarity") >= similarity).unionByName(_exact_places(hashed, listed))
+    best = scored.groupBy("id", "text_hash", "item_id")
     return best.agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n_words")).alias("best")).select(
         "id", "text_hash", "item_id", (-F.col("best.back")).alias("start"), "best.n_words", "best.similarity"
     )

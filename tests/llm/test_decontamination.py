@@ -16,10 +16,18 @@ def test_items_are_found_at_every_offset_and_with_a_changed_end(spark):
     edited = items[4][1].rsplit(" ", 2)[0] + " other end"
     docs += [(900, edited), (901, items[4][1][: len(items[4][1]) // 2]), (902, None), (903, ""), (904, passage(300)), (905, "too short to tell")]
     found = leaks(spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.id, r.item_id) for r in found} == {(100 * k + s, k) for k in range(5) for s in range(14)} | {(900, 4)}
+    assert {(r.id, r.item_id) for r in found} == {(100 * k + s, k) for k in range(5) for s in range(14)} | {(900, 4), (905, 10)}
     assert all(r.start == r.id % 100 and r.similarity == 1 for r in found if r.id < 900)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    twelve = passage(12)
+    items = [(1, "Who won the cup?"), (2, twelve), (3, "Overtime")]
+    docs = [(1, "He asked: who  WON\nthe cup? Who won the cup?"), (2, f"{passage(9)} {twelve} end"), (3, "overtime"), (4, "who won a cup?"), (5, twelve.rsplit(" ", 1)[0])]
+    found = leaks(spark.createDataFrame(docs, "id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.id, r.item_id, r.start, r.n_words, r.similarity) for r in found} == {(1, 1, 2, 4, 1), (2, 2, 9, 12, 1), (3, 3, 0, 1, 1)}
+
+
 def test_leaking_rows_go_and_clean_ones_stay(spark, documents, no_documents, texts):
     item = " ".join(texts[11][1].split()[:40])
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
