@@ -97,9 +97,16 @@ def stats_export(spark: SparkSession, root: str, out: str | None = None, n: int
 def sets_export(
     spark: SparkSession, root: str, out: str | None = None, start=None, end=None, modified_since=None, scoped: bool = False
 ) -> DataFrame:
-    """Write the exported barbell sets as one JSON array file."""
+    """Write the exported barbell sets as one JSON array file, and the reps as another in ``<out>-reps``; returns the sets.
+
+    Reps lines carry no recorded time, so the window does not apply to them.
+    """
+    t = _t(spark, root)
+    out = (out or scratch_path(spark, "sets-export")).rstrip("/")
     rows = written(ingest.sets_export(spark, root, start, end, modified_since, scoped), "set-records")
-    sinks.write_json_array(rows, out or scratch_path(spark, "sets-export"), order_by=["response_id", "line_no"])
+    reps = written(ingest.export_sets(t.landed_responses, t.roster_cohort, scoped=scoped, resource="reps"), "reps-records")
+    for path, records in ((out, rows), (f"{out}-reps", reps)):
+        sinks.write_json_array(records, path, order_by=["response_id", "line_no"])
     return rows
 
 

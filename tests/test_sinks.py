@@ -103,6 +103,15 @@ def test_json_array_round_trip(spark):
     assert len(rows) == 3 and sum(r.is_object for r in rows) == 1 and sum(r.record is None for r in rows) == 1
 
 
+def test_sets_export_writes_the_reps_too(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="sink-test-"), "sets")
+    exports.sets_export(spark, sf001, out)
+    landed = spark.read.parquet(os.path.join(sf001, "landed_responses.parquet")).where("vendor = 'barbell' and resource = 'reps'")
+    lines = landed.select(F.explode(F.split("body", "\n")).alias("line")).select(F.get_json_object("line", "$.reference").alias("reference"))
+    stored = json.loads("\n".join(r.value for r in spark.read.text(f"{out}-reps").coalesce(1).collect()))
+    assert stored and {r["reference"] for r in stored} == {r.reference for r in lines.where("reference is not null").collect()}
+
+
 def test_export_jobs_write_what_they_return(spark, sf001):
     base = tempfile.mkdtemp(prefix="sink-test-")
     for job, column in ((exports.stats_export, "record"), (exports.sets_export, "record"), (exports.jump_detail_export, "event")):
