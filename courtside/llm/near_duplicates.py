@@ -82,7 +82,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return hashed.mapInArrow(run, f"id {kind}, text_hash long, n_shingles long, node long, signature array<int>")
 
 
-def _texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+def node_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """``(node, text)`` for every ``node`` of ``members``, from the document that stands for it."""
     wanted = small_side(written(nodes.join(members, "node", "left_semi").select("node", "id", "text_hash"), "compared"))
     keyed = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         .select("a", F.col("y.node").alias("b"))
     )
     leads = written(leads, "leads")
-    texts = _texts(docs, nodes, leads.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    texts = node_texts(docs, nodes, leads.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     links = confirmed(texts, leads, shingle_words, similarity)
     groups = components(links)
 
@@ -216,7 +216,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     x, y = lists.alias("p"), lists.select(F.col("value").alias("other"), F.col("x").alias("y")).alias("q")
     alike = (F.col("x.component") != F.col("y.component")) & _agree(matches, similarity)
     unsure = written(x.join(y, (F.col("value") == F.col("other")) & alike, "left_semi").select("x").dropDuplicates(["x"]), "unsure")
-    texts = _texts(docs, nodes, unsure.select("x.node"))
+    texts = node_texts(docs, nodes, unsure.select("x.node"))
     rare = _rare_shingles(texts, shingle_words, similarity).join(unsure.withColumn("node", F.col("x.node")), "node").select("node", "shingle", "ahead", "x")
     rare = written(rare, "rare-shingles")
     # Most links of a large group are found by comparing each set with one other per shingle, and most of the others
