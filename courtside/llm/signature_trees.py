@@ -2,13 +2,13 @@
 
 A document is a set of n-grams and has a bitmap with a few bits for each of them. Similar
 sets must share one of their rarest n-grams, so sets meet only there. Most links come from
-comparing each set with one other that it meets. The sets of each component that this gives
-form a signature tree: a node holds the OR of its children's bitmaps and the range of their sizes.
+comparing each set with one other that it meets.
 
-Two components that still meet are traversed together from their roots. A pair of nodes goes
-no further when even the largest possible overlap of a set in one with a set in the other is
-too small. What reaches the leaves is verified on the full sets. Links within a component
-are not looked for, as they would not change it.
+Sets that meet the same other one most often, their lead, form a signature tree: a node holds the OR of its children's bitmaps and the
+range of their sizes. Trees that meet are traversed together from their roots, and each with itself.
+A pair of nodes goes no further when even the largest possible overlap of a set in one with a
+set in the other is too small, or when the first links already connect all their sets. What
+reaches the leaves is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from courtside.sources.tables import read_table
 FAN_OUT_BITS = 4
 # Bits of a bitmap for each n-gram, at least; at most twice as many.
 BITS_PER_GRAM = 4
-# What a node says of its sets: least and most n-grams, how many more n-grams than bits a set has at most, and all their bits.
-_SUMMARY = ["least", "most", "spare", "bits"]
+# What a node says of its sets: least and most n-grams, how many more n-grams than bits a set has at most, their first and last component, all bits.
+_SUMMARY = ["least", "most", "spare", "low", "high", "bits"]
 
 
 def _bitmap(grams: np.ndarray) -> bytes:
@@ -97,31 +97,32 @@ def _parents(nodes: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [np.bitwise_or.reduce(_bit_rows(one.values)).tobytes() for one in batch.column(5)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(bits, pa.binary())], ["path", "key", *_SUMMARY])
+            bits = [np.bitwise_or.reduce(_bit_rows(one.values)).tobytes() for one in batch.column("bits")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits, pa.binary())], batch.schema.names)
 
-    sizes = [F.array_min("children.least").alias("least"), F.array_max("children.most").alias("most"), F.array_max("children.spare").alias("spare")]
-    flat = nodes.select("path", "key", *sizes, F.col("children.bits").alias("bits"))
-    return flat.mapInArrow(run, with_fields(flat, flat.columns[:5], "bits binary"))
+    ranges = [pick(f"children.{name}").alias(name) for name, pick in zip(_SUMMARY, (F.array_min, F.array_max, F.array_max, F.array_min, F.array_max))]
+    flat = nodes.select("path", "key", *ranges, F.col("children.bits").alias("bits"))
+    return flat.mapInArrow(run, with_fields(flat, flat.columns[:-1], "bits binary"))
 
 
-def _root(component: str = "component", size: str = "size") -> list[F.Column]:
-    """What the sets of one tree share: their component, and the length of their bitmaps by their size."""
-    return [F.col(component).alias("component"), F.length(F.bin(F.col(size) - 1)).alias("width")]
+def _root() -> list[F.Column]:
+    """What the sets of one tree share: their lead, and the length of their bitmaps by their size."""
+    return [F.col("lead"), F.length(F.bin(F.col("size") - 1)).alias("width")]
 
 
 def _trees(sets: DataFrame) -> list[DataFrame]:
-    """The levels ``(path, key, children)`` of the trees over ``sets(node, component, size, spare, bits)``, from the roots down.
+    """The levels ``(path, key, children)`` of the trees over ``sets(node, lead, component, size, spare, bits)``, from the roots down.
 
     Below its root, each level splits the sets of a tree by further bits of their hashes.
     """
     largest = sets.groupBy(*_root()).count().agg(F.max("count")).first()[0] or 1
     depth = max(1, ceil(log2(largest) / FAN_OUT_BITS))
-    below = sets.select(F.struct(*_root(), "node").alias("path"), F.col("node").alias("key"), F.col("size").alias("least"), F.col("size").alias("most"), "spare", "bits")
+    summary = [F.col(c).alias(name) for c, name in zip(("size", "size", "spare", "component", "component", "bits"), _SUMMARY)]
+    below = sets.select(F.struct(*_root(), "node").alias("path"), F.col("node").alias("key"), *summary)
     levels = []
     for level in reversed(range(depth)):
         digits = F.col("path.node").bitwiseAND(F.lit((1 << FAN_OUT_BITS * level) - 1).cast("long"))
-        parent = F.struct("path.component", "path.width", digits.alias("node")).alias("path")
+        parent = F.struct("path.lead", "path.width", digits.alias("node")).alias("path")
         grouped = below.groupBy(parent).agg(F.collect_list(F.struct("key", *_SUMMARY)).alias("children"))
         levels.append(written(grouped.select("path", F.xxhash64("path").alias("key"), "children"), "tree-level"))
         below = _parents(levels[-1])
@@ -132,31 +133,37 @@ def _possible(pairs: DataFrame, level: DataFrame, similarity: float) -> DataFram
     """The pairs ``(a, b)`` of children of the given pairs of nodes that can hold similar sets."""
     percent = round(similarity * 100)
 
-    def sides(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    def sides(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         children = column.flatten()
-        key, least, most, spare = (children.field(name).to_numpy() for name in ("key", "least", "most", "spare"))
+        numbers = np.stack([children.field(name).to_numpy() for name in ("key", *_SUMMARY[:-1])])
         ends = np.cumsum(column.value_lengths().to_numpy()).tolist()
         for a, b in zip([0, *ends], ends):
-            yield key[a:b], least[a:b], most[a:b], spare[a:b], _bit_rows(children.field("bits").slice(a, b - a))
+            yield numbers[:, a:b], _bit_rows(children.field("bits").slice(a, b - a))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros((2, 0), np.int64)]
-            for x, y in zip(sides(batch.column(0)), sides(batch.column(1))):
-                (key_x, least_x, most_x, spare_x, bits_x), (key_y, least_y, most_y, spare_y, bits_y) = (x, y) if x[4].shape[1] <= y[4].shape[1] else (y, x)
-                spare = spare_x[:, None]
+            for itself, *both in zip(batch.column(0).to_pylist(), sides(batch.column(1)), sides(batch.column(2))):
+                (x, bits_x), (y, bits_y) = sorted(both, key=lambda side: side[1].shape[1])
+                key_x, least_x, most_x, spare, low_x, high_x = x[:, :, None]
+                key_y, least_y, most_y, spare_y, low_y, high_y = y
                 if bits_x.shape[1] < bits_y.shape[1]:  # fold the longer bitmaps; what they have to spare no longer holds
                     bits_y = np.bitwise_or.reduce(bits_y.reshape(len(bits_y), -1, bits_x.shape[1]), axis=1)
                 else:
                     spare = np.minimum(spare, spare_y)
                 common = np.stack([np.bitwise_count(row & bits_y).sum(axis=1, dtype=np.int64) for row in bits_x]) + spare
-                common = np.minimum(common, np.minimum(most_x[:, None], most_y))
-                i, j = np.nonzero((100 + percent) * common >= percent * (least_x[:, None] + least_y))
-                found.append(np.stack([key_x[i], key_y[j]]))
+                common = np.minimum(common, np.minimum(most_x, most_y))
+                keep = (100 + percent) * common >= percent * (least_x + least_y)
+                keep &= np.minimum(low_x, low_y) < np.maximum(high_x, high_y)
+                if itself:
+                    keep &= key_x <= key_y
+                i, j = np.nonzero(keep)
+                found.append(np.stack([x[0, i], y[0, j]]))
             yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), ["a", "b"])
 
     x, y = (level.select(F.col("key").alias(end), F.col("children").alias(side)) for end, side in (("a", "x"), ("b", "y")))
-    return written(pairs.join(x, "a").join(y, "b").select("x", "y").mapInArrow(run, "a long, b long"), "node-pairs")
+    both = pairs.join(x, "a").join(y, "b").select((F.col("a") == F.col("b")).alias("itself"), "x", "y")
+    return written(both.mapInArrow(run, "a long, b long"), "node-pairs")
 
 
 def similar_groups(docs: DataFrame, gram_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -183,16 +190,20 @@ def similar_groups(docs: DataFrame, gram_words: int = 5, similarity: float = 0.8
     texts = node_texts(docs, nodes, leads.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     links = confirmed(texts, leads, gram_words, similarity)
 
-    # Then the trees of all components that still meet another one.
+    # Then the trees of all sets that still meet one of another component.
     placed = shared.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    met = written(placed.select("gram", "node", "size", "ahead", "component").join(mixed, "gram", "left_semi"), "met")
+    mixed = placed.groupBy("gram").agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first < last")
+    met = placed.select("gram", "node", "size", "ahead", "component").join(mixed, "gram", "left_semi")
+    times = shared.groupBy("node", F.col("low.node").alias("lead")).count()
+    met = written(met.join(times.groupBy("node").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead")), "node"), "met")
     bitmaps = found.filter("bits is not null").select("node", "spare", "bits").dropDuplicates(["node"])
-    levels = _trees(written(met.select("node", "component", "size").distinct().join(bitmaps, "node"), "tree-sets"))
-    roots = met.groupBy("gram", *_root()).agg(F.min("size").alias("size"), F.max("ahead").alias("ahead"))
-    roots = roots.select("gram", "size", "ahead", "component", F.xxhash64(F.struct("component", "width", F.lit(0).cast("long").alias("node"))).alias("key"))
+    levels = _trees(written(met.select("node", "lead", "component", "size").distinct().join(bitmaps, "node"), "tree-sets"))
+    parts = [F.min("component").alias("first"), F.max("component").alias("last"), F.min("size").alias("size"), F.max("ahead").alias("ahead")]
+    top = F.xxhash64(F.struct("lead", "width", F.lit(0).cast("long").alias("node"))).alias("key")
+    roots = met.groupBy("gram", *_root()).agg(*parts).select("gram", top, "first", "last", "size", "ahead")
     can_meet = meets(F.col("x.size"), F.col("y.size"), F.least("x.ahead", "y.ahead"), similarity)
-    both = roots.alias("x").join(roots.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & can_meet)
+    apart = F.least("x.first", "y.first") < F.greatest("x.last", "y.last")
+    both = roots.alias("x").join(roots.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.key") <= F.col("y.key")) & apart & can_meet)
     pairs = written(both.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct(), "node-pairs")
     for level in levels:
         pairs = _possible(pairs, level, similarity)
