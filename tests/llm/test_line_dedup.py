@@ -11,7 +11,7 @@ def test_removed_lines_equal_brute_force(documents):
     for i, h, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1])):
         for n, line in enumerate((text or "").split("\n")):
             if word_list(line):
-                own = shingle_set(line, 1 if len(word_list(line)) >= 5 else 5)
+                own = shingle_set(line, 1)
                 if any(similar(own, other) for other in earlier):
                     expected.setdefault((i, h), []).append(n)
                 earlier.append(own)
@@ -25,10 +25,11 @@ def test_one_changed_word_does_not_hide_a_repeat(spark):
     assert [(r.id, r.lines) for r in repeated_lines(docs).collect()] == [(2, [1])]
 
 
-def test_short_lines_go_only_as_exact_repeats(spark):
-    docs = [(1, "All rights reserved.\nno\n\nno no no no no"), (2, "\nall  RIGHTS reserved.\nreserved. all rights\nNo\nno no")]
+def test_short_lines_go_by_the_same_rule(spark):
+    docs = [(1, "All rights reserved.\nno\n\nno no no no no"), (2, "\nall  RIGHTS reserved.\nreserved. all rights\nNo\nno yes\nall rights")]
+    docs += [(3, "one two three four"), (4, "four three two one five\nfour three two")]
     found = repeated_lines(spark.createDataFrame(docs, "id long, text string")).collect()
-    assert [(r.id, r.lines) for r in found] == [(2, [1, 3])]
+    assert sorted((r.id, r.lines) for r in found) == [(1, [3]), (2, [1, 2, 3]), (4, [0])]
 
 
 def test_lines_are_cut_and_other_columns_stay(spark):
