@@ -22,9 +22,10 @@ from courtside.functions.jsonv import (
     is_object,
     array_of,
 )
-from courtside.functions.time import epoch_day, epoch_seconds_from_recorded, iso_instant, utc_date
+from courtside.functions.time import epoch_day, epoch_day_any_sign, epoch_seconds_from_recorded, iso_instant, utc_date
 
 __all__ = [
+    "epoch_day_any_sign",
     "ZERO_UUID",
     "NUMERIC_TEXT",
     "strip_ws",

@@ -9,6 +9,8 @@ from courtside.functions.text import strip_ws
 
 # Latest epoch second Spark timestamps can hold comfortably (year 9999).
 _MAX_EPOCH = 253402300799.0
+# First second of year 1.
+_MIN_EPOCH = -62135596800.0
 
 ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -37,6 +39,12 @@ def epoch_day(seconds) -> Column:
     return F.to_date(epoch_timestamp(seconds))
 
 
+def epoch_day_any_sign(seconds) -> Column:
+    """UTC date of epoch seconds, those before 1970 included; null where no calendar date can hold them."""
+    x = _col(seconds)
+    return F.when((x >= _MIN_EPOCH) & (x < _MAX_EPOCH) & ~F.isnan(x), F.to_date(F.timestamp_seconds(x)))
+
+
 def epoch_seconds_from_recorded(x) -> Column:
     """Barbell 'recorded'/'modified' values are seconds, or milliseconds when above 1e12."""
     c = _col(x)

@@ -661,9 +661,13 @@ def wearable_pages(landed: DataFrame, users: DataFrame) -> DataFrame:
     return rec.withColumn("cycle_id", cyc).withColumn("record_key", key)
 
 
-def _pull_status(rec: DataFrame) -> DataFrame:
-    """Users with an incomplete pull: the last landed page of a pull still has a cursor."""
-    pages = rec.select("whoop_user_id", "resource", "window_start", "window_end", "page_no", "landed_at", "response_id", "cursor").distinct()
+def pull_pages(rec: DataFrame) -> DataFrame:
+    """The pages of the pulls that the records of :func:`wearable_pages` come from, with their cursors."""
+    return rec.select("whoop_user_id", "resource", "window_start", "window_end", "page_no", "landed_at", "response_id", "cursor").distinct()
+
+
+def failed_users(pages: DataFrame) -> DataFrame:
+    """Users with an incomplete pull: the last page of a pull still has a cursor, in whatever order the pages landed."""
     last = pages.groupBy("whoop_user_id", "resource", "window_start", "window_end").agg(
         F.max_by("cursor", F.struct(F.coalesce("page_no", F.lit(-1)), "landed_at", "response_id")).alias("last_cursor")
     )
@@ -672,11 +676,16 @@ def _pull_status(rec: DataFrame) -> DataFrame:
 
 def sync_wearable(landed: DataFrame, links: DataFrame, roster: DataFrame, scoped: bool = False) -> DataFrame:
     """Staged wearable records of eligible users; users with an incomplete pull are left out."""
-    users = links_for_pull(links, roster, scoped)
-    rec = wearable_pages(landed, users)
-    failed = _pull_status(rec)
-    ok = rec.where(F.col("is_object") & F.col("record_key").isNotNull()).join(failed, "whoop_user_id", "left_anti")
-    return ok.select(
+    rec = wearable_pages(landed, links_for_pull(links, roster, scoped))
+    return staged_wearable(rec).join(failed_users(pull_pages(rec)), "whoop_user_id", "left_anti").select(*WEARABLE_COLUMNS)
+
+
+WEARABLE_COLUMNS = ["response_id", "position", "resource", "record_key", "cycle_id", "whoop_user_id", "payload", "landed_at"]
+
+
+def staged_wearable(rec: DataFrame) -> DataFrame:
+    """The records of :func:`wearable_pages` that have a valid key, whether or not their pull is complete."""
+    return rec.where(F.col("is_object") & F.col("record_key").isNotNull()).select(
         "response_id",
         F.col("position").cast("int").alias("position"),
         "resource",
@@ -697,12 +706,13 @@ def wearable_run_audit(landed: DataFrame, links: DataFrame, roster: DataFrame, s
     """One run-audit row: per-user record counts and errors; ok is false on any error."""
     users = links_for_pull(links, roster, scoped)
     rec = wearable_pages(landed, users)
-    failed = _pull_status(rec).withColumn("error", F.lit("incomplete pull"))
-    counts = (
-        rec.where(F.col("is_object") & F.col("record_key").isNotNull())
-        .groupBy("whoop_user_id")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    return audit_of(users, staged_wearable(rec), failed_users(pull_pages(rec)))
+
+
+def audit_of(users: DataFrame, staged: DataFrame, failed: DataFrame) -> DataFrame:
+    """The run-audit row for the eligible users, their staged records and the users whose pull failed."""
+    failed = failed.withColumn("error", F.lit("incomplete pull"))
+    counts = staged.groupBy("whoop_user_id").agg(F.count(F.lit(1)).alias("records"))
     per_user = users.select("whoop_user_id").join(counts, "whoop_user_id", "left").join(failed, "whoop_user_id", "left")
     per_user = per_user.select(
         "whoop_user_id",

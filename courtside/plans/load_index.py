@@ -12,7 +12,7 @@ import uuid as _uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions import blank_to_null, epoch_day, field_numeric, field_text, normalize_uuid
+from courtside.functions import blank_to_null, epoch_day_any_sign, field, field_numeric, field_text, is_array, is_object, normalize_uuid, parse
 from courtside.operators.nested import leaves_any_depth
 from courtside.operators.scope import athlete_scope_flag, build_allowlist
 from courtside.plans.ingest import ATHLETE_ID_PATHS, first_truthy_text, stats_records, tracker_activities
@@ -34,7 +34,7 @@ def activities_in_range(landed: DataFrame, start=None, end=None) -> DataFrame:
     start, end = _date(start), _date(end)
     if start is not None and end is not None and end < start:
         raise ValueError("end is before start")
-    a = tracker_activities(landed).withColumn("day", epoch_day(F.col("start_time"))).where(F.col("day").isNotNull())
+    a = tracker_activities(landed).withColumn("day", epoch_day_any_sign(F.col("start_time"))).where(F.col("day").isNotNull())
     if start is not None:
         a = a.where(F.col("day") >= F.lit(start))
     if end is not None:
@@ -226,3 +226,31 @@ def by_athlete(landed: DataFrame, start=None, end=None) -> DataFrame:
 
 def athlete_load_index(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return by_athlete(_t(spark, root).landed_responses, start, end)
+
+
+def completeness(landed: DataFrame) -> DataFrame:
+    """Per listed activity: its participants, and how many of them have landed load and jump data.
+
+    A jump file without any jump counts as data, an error object does not. Without this, a file that never
+    landed looks like an athlete who did not train.
+    """
+    acts = tracker_activities(landed).select("activity_id")
+    people = explode_elements(responses(landed, "tracker", "participants"))
+    people = people.select("activity_id", normalize_uuid(field_text("element", "id")).alias("athlete_id")).dropna().distinct()
+    stats = stats_records(landed).where("is_object")
+    stats = stats.select("activity_id", normalize_uuid(first_truthy_text(F.col("element"), ATHLETE_ID_PATHS)).alias("athlete_id"))
+    jumps = responses(landed, "tracker", "jumps").withColumn("_v", parse("body"))
+    jumps = jumps.where(is_array("_v") | (is_object("_v") & field("_v", "error").isNull()))
+    jumps = jumps.select("activity_id", normalize_uuid("athlete_id").alias("athlete_id"))
+    keys = ["activity_id", "athlete_id"]
+    found = people.join(stats.distinct().withColumn("stats", F.lit(1)), keys, "left").join(jumps.distinct().withColumn("jumps", F.lit(1)), keys, "left")
+    counts = found.groupBy("activity_id").agg(
+        F.count("*").alias("participants"), F.count("stats").alias("with_stats"), F.count("jumps").alias("with_jumps")
+    )
+    out = acts.join(counts, "activity_id", "left").fillna(0, ["participants", "with_stats", "with_jumps"])
+    whole = (F.col("participants") > 0) & (F.col("participants") == F.col("with_stats")) & (F.col("participants") == F.col("with_jumps"))
+    return out.withColumn("complete", whole)
+
+
+def session_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return completeness(_t(spark, root).landed_responses)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions import blank_to_null, iso_instant, json_type, numeric_text, parse, utc_date
+from courtside.functions.text import strip_ws
 from courtside.operators.enrich import set_day
 from courtside.operators.identity import digit_reference, resolve_identity, resolve_roster
+from courtside.operators.latest import pick_per_key
 from courtside.operators.stats import calendar_date, player_load, with_payload
 from courtside.plans.read_models import (
     _t,
@@ -343,55 +345,32 @@ def approx_load_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return load_quantiles(_t(spark, root).tracker_stats)
 
 
-def wellness(stats, identity, roster, wearable) -> DataFrame:
-    """Daily wellness per roster athlete on a 1-10 scale beside training load and sleep.
+WELLNESS_METRICS = ["soreness", "mental_wellbeing", "physical_wellbeing"]
 
-    The score blends the day's wearable recovery score and sleep performance
-    (both 0-100): their mean, divided by ten and clamped to 1..10. Recovery
-    records carry no start time, so each takes the day of its sleep (matched
-    through ``sleep_id``).
+
+def wellness_answers(scores: DataFrame) -> DataFrame:
+    """One row per athlete and day with a valid questionnaire answer: the newest one of each metric, on the 1-10 scale."""
+    s = scores.withColumn("metric", F.lower(strip_ws(F.col("metric"))))
+    s = s.where(F.col("metric").isin(WELLNESS_METRICS) & F.col("score_1_10").between(1, 10))
+    keys = ["athlete_internal_id", "day", "metric"]
+    s = pick_per_key(s, keys, ["etl_ingested_at", "score_id"], columns=[*keys, "score_1_10"])
+    columns = [F.max(F.when(F.col("metric") == m, F.col("score_1_10"))).alias(m) for m in WELLNESS_METRICS]
+    return s.groupBy("athlete_internal_id", "day").agg(*columns)
+
+
+def wellness(scores: DataFrame, identity: DataFrame, days: DataFrame) -> DataFrame:
+    """The questionnaire answers of each athlete and day beside the training load and sleep of the athlete-day table.
+
+    Athletes without an identity keep their rows, without load and sleep.
     """
-    users = _roster_users(identity, roster)
-    lw = latest_wearable(wearable.where(F.col("resource").isin("sleep", "recovery")), columns=["resource", "record_id", "whoop_user_id", "payload"])
-    sl = lw.where(F.col("resource") == "sleep").withColumn("_p", F.from_json("payload", _SLEEP_SCORE)).select(
-        F.col("whoop_user_id").alias("user"),
-        F.col("record_id").alias("sleep_id"),
-        utc_date(iso_instant(F.col("_p.start"))).alias("day"),
-        numeric_text(F.col("_p.score.sleep_performance_percentage")).alias("perf"),
-    )
-    rec = lw.where(F.col("resource") == "recovery").select(
-        F.col("whoop_user_id").alias("user"),
-        F.get_json_object("payload", "$.sleep_id").alias("sleep_id"),
-        numeric_text(F.get_json_object("payload", "$.score.recovery_score")).alias("recovery"),
-    )
-    days = (
-        sl.join(rec, ["user", "sleep_id"], "left")
-        .where(F.col("day").isNotNull())
-        .join(users, "user")
-        .groupBy("ref", "day")
-        .agg(F.avg("perf").alias("sleep_performance"), F.avg("recovery").alias("recovery_score"))
-    )
-    load = _session_days(stats, identity, roster).groupBy("ref", "day").agg(
-        F.countDistinct("activity_id").alias("sessions"), F.sum("load").alias("player_load")
-    )
-    out = days.join(load, ["ref", "day"], "full")
-    parts = F.array_compact(F.array(F.col("recovery_score"), F.col("sleep_performance")))
-    mean = F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / F.when(F.size(parts) > 0, F.size(parts))
-    score = F.when(mean.isNotNull(), F.least(F.lit(10.0), F.greatest(F.lit(1.0), F.round(mean / 10.0, 1))))
-    return out.select(
-        F.col("ref").alias("gymaware_athlete_reference"),
-        "day",
-        score.alias("wellness_score"),
-        "recovery_score",
-        "sleep_performance",
-        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
-        "player_load",
-    )
+    refs = identity.groupBy(F.col("internal_key").alias("athlete_internal_id")).agg(F.min("gymaware_athlete_reference").alias("gymaware_athlete_reference"))
+    beside = days.select("gymaware_athlete_reference", "day", "player_load", "sleep_performance")
+    out = wellness_answers(scores).join(refs, "athlete_internal_id", "left").join(beside, ["gymaware_athlete_reference", "day"], "left")
+    return out.select("athlete_internal_id", "day", "gymaware_athlete_reference", *WELLNESS_METRICS, "player_load", "sleep_performance")
 
 
 def wellness_daily(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return wellness(t.tracker_stats, t.athlete_identity, t.roster_cohort, t.wearable_records)
+    return wellness(_t(spark, root).wellness_scores, _t(spark, root).athlete_identity, athlete_day(spark, root))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

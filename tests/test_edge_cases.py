@@ -3,6 +3,7 @@
 All ids, names and payloads below are made up for the tests.
 """
 
+import os
 import datetime as dt
 import json
 
@@ -335,3 +336,22 @@ def test_profiles_in_top_groups_hide_deeper_ones(spark):
     for body, expected in ((direct, {("p", "top")}), (nested, {("deep", "in")})):
         landed = _landed(spark, [{"vendor": "profiles", "resource": "profiles", "tenant_id": "t", "body": json.dumps(body)}])
         assert {(r.profile_id, r.group_id) for r in ingest.flatten_profiles(landed).collect()} == expected
+
+
+def test_ingest_report_covers_every_record(spark, data_dir):
+    from courtside.plans import admin, ingest
+
+    root = os.path.join(data_dir, "odd")
+    landed = spark.read.parquet(os.path.join(root, "landed_responses.parquet"))
+    found = {(r.source, r.outcome): r.records for r in admin.ingest_report(spark, root).collect()}
+    for job in (ingest.stats_upload, ingest.sets_upload, ingest.profiles_upload, ingest.wearable_sync):
+        assert found[job.__name__, "accepted"] == job(spark, root).count()
+    total = lambda source: sum(n for (s, _), n in found.items() if s == source)
+    bodies = landed.where("vendor = 'barbell' and resource = 'sets'").dropDuplicates(["response_id"]).collect()
+    assert total("sets_upload") == sum(bool(line.strip()) for r in bodies for line in r.body.split("\n"))
+    assert found["sets_upload", "repeated"] > 0
+    # Made up for the test: every last page names a further one, so no pull is complete.
+    cut = landed.withColumn("body", F.regexp_replace("body", '"(next_token|nextToken)": *null', '"next_token": "more"'))
+    tables = [spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("roster_cohort", "athlete_identity", "wearable_links")]
+    failed = {(r.source, r.outcome): r.records for r in admin.report(admin.ingest_outcomes(cut, *tables)).collect()}
+    assert failed["wearable_sync", "incomplete_pull"] == found["wearable_sync", "accepted"] > 0

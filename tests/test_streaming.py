@@ -3,6 +3,9 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from courtside.plans import ingest, read_models
 from courtside.streaming import jobs, scheduled
 
@@ -60,3 +63,27 @@ def test_scheduled_sync_appends_raw_tables(spark, data_dir):
     report = spark.read.parquet(os.path.join(base, "out", "_report"))
     accepted = {r.source: r.records for r in report.where("outcome = 'accepted'").collect()}
     assert accepted == n
+
+
+def test_scheduled_sync_does_not_depend_on_batches(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    for name in ("roster_cohort", "athlete_identity", "wearable_links"):
+        os.symlink(os.path.join(root, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    landed = spark.read.parquet(os.path.join(root, "landed_responses.parquet"))
+    # Late files first, and the pages of a pull and the copies of a set in different files.
+    part = F.when(F.col("resource").isin("sleep", "workout"), F.col("page_no") % 2).otherwise(F.col("response_id") % 2)
+    landing = str(tmp_path / "landed_responses.parquet")
+    cols, base = ["source", "response_id", "position", "record_key"], str(tmp_path / "out")
+    run = lambda: _rows(scheduled.scheduled_ingest(spark, str(tmp_path), out=base, raw_root=f"{base}/raw", max_files=1), cols)
+    for k in (1, 0):
+        landed.where(F.coalesce(part, F.lit(0)) == k).repartition(1).write.mode("append").parquet(landing)
+        got = run()
+    assert run() == got
+    args = landed, spark.read.parquet(str(tmp_path / "roster_cohort.parquet"))
+    sets = ingest.stage_sets(ingest.export_sets(*args)).selectExpr("response_id", "line_no")
+    links = spark.read.parquet(str(tmp_path / "wearable_links.parquet"))
+    wearable = ingest.sync_wearable(landed, links, args[1])
+    assert [r[1:3] for r in got if r[0] == "sets_upload"] == _rows(sets, sets.columns)
+    assert [r[1:] for r in got if r[0] == "wearable_sync"] == _rows(wearable, cols[1:])
+    raw = spark.read.parquet(f"{base}/raw/wearable_records")
+    assert raw.count() >= wearable.count() and raw.select("ingest_id").distinct().count() == raw.count()
