@@ -22,7 +22,8 @@ SAMPLE_RATE_HZ = 10
 
 def _num(s, k):
     d = F.try_variant_get(s, f"$.{k}", "double")
-    return F.when(~F.isnan(d), d)
+    truth = F.try_variant_get(s, f"$.{k}", "string").isin("true", "false")  # these would become 1 and 0
+    return F.when(~F.isnan(d) & ~truth, d)
 
 
 def samples_of(bodies: DataFrame) -> DataFrame:

@@ -133,6 +133,18 @@ def write_json_array(df: DataFrame, path: str, column: str = "record", order_by=
     lines.repartition(1).sortWithinPartitions("_part", "_k").select("value").write.mode("overwrite").text(path)
 
 
+def latest_snapshot(spark: SparkSession, base: str) -> tuple[DataFrame | None, int]:
+    """The newest version under ``base`` and its number; None and -1 before the first one."""
+    try:
+        stored = spark.read.parquet(base)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None, -1
+        raise
+    version = stored.agg(F.max("version")).first()[0]
+    return (None, -1) if version is None else (stored.where(F.col("version") == version).drop("version"), version)
+
+
 def write_snapshot(df: DataFrame, base: str, version: str) -> str:
     """Write a new snapshot version next to the existing ones; the one being read is never touched."""
     path = f"{base.rstrip('/')}/version={version}"
