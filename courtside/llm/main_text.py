@@ -44,8 +44,12 @@ SIDE_WORDS = set(
 )
 MAIN_TAGS = {"article", "main"}
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# An attribute's name and value. Quotes bound a value only where they follow the equals sign; elsewhere they are plain characters.
+_ATTRIBUTE = r"""[\s/]*+([^\s/>][^\s/>=]*+)(?>\s*+=\s*+(?>"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+"""
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:%s)*+)([\s/]*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)" % re.sub(r"\((?!\?)", "(?:", _ATTRIBUTE), re.S
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 FEATURES = (
@@ -111,11 +115,11 @@ class Page:
                     if stack[k][0] in within:
                         break
                 close_block()
-            if name in VOID or found[3].endswith("/") and name not in BLOCKS:
+            if name in VOID or found[4].endswith("/") and name not in BLOCKS:
                 continue
             block = stack[-1][1]
             if name in BLOCKS and not hidden:
-                names = " ".join(x for group in _NAMES.findall(found[3]) for x in group)
+                names = " ".join("".join(value) for key, *value in _ATTRIBUTES.findall(found[3]) if key.lower() in ("class", "id", "role"))
                 self.side.append(sum(w.lower() in SIDE_WORDS for w in _WORD.findall(names)))
                 self.parent.append(block)
                 self.tag.append(name)

@@ -1,7 +1,8 @@
 """Write web pages as WARC archives, and read archives back even when parts of them are damaged.
 
-Every record is a gzip member of its own, so damage never spreads to the next
-record. The reader checks each member, record header, length and payload digest.
+Every record is written as a gzip member of its own, so damage never spreads to the
+next record. Other archives may pack many records into one member; those before and
+after the damage are then recovered as far as it can be unpacked. The reader checks each member, record header, length and payload digest.
 Where a check fails it searches for the next valid member or version line, goes
 on from there, and reports the skipped bytes as a quarantined gap.
 """
@@ -98,18 +99,38 @@ class Damaged(ValueError):
     """A member or record that fails a check."""
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and the position after it."""
-    unpack, parts = zlib.decompressobj(31), []
-    try:
-        while not unpack.eof:
-            if at >= len(data):
-                raise Damaged("truncated member")
+def _member(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """What can be unpacked of the gzip member at ``at``, the position after it, and the check that it fails, if any."""
+    unpack, parts, begin = zlib.decompressobj(31), [], at
+    while not unpack.eof:
+        if at >= len(data):
+            return b"".join(parts), at, "truncated member"
+        try:
             parts.append(unpack.decompress(data[at : at + _READ_BYTES]))
-            at = min(at + _READ_BYTES, len(data))
-    except zlib.error as e:
-        raise Damaged("damaged member") from e
-    return b"".join(parts), at - len(unpack.unused_data)
+        except zlib.error:  # the failed call gave nothing, so its bytes are unpacked again one by one
+            unpack = zlib.decompressobj(31)
+            parts = [unpack.decompress(data[k : min(k + _READ_BYTES, at)]) for k in range(begin, at, _READ_BYTES)]
+            try:
+                while True:
+                    parts.append(unpack.decompress(data[at : at + 1]))
+                    at += 1
+            except zlib.error:
+                return b"".join(parts), at, "damaged member"
+        at = min(at + _READ_BYTES, len(data))
+    return b"".join(parts), at - len(unpack.unused_data), None
+
+
+def _intact(content: bytes) -> tuple[list[dict], str | None]:
+    """The intact records of an unpacked member, and the first failed check between them."""
+    found, at, problem = [], 0, None
+    while 0 <= at < len(content):
+        try:
+            record, at = _parsed(content, at)
+            found.append(record)
+        except Damaged as e:
+            problem = problem or str(e)
+            at = content.find(VERSION, at + 1)
+    return found, problem
 
 
 def _parsed(data: bytes | memoryview, at: int) -> tuple[dict, int]:
@@ -150,18 +171,30 @@ def _parsed(data: bytes | memoryview, at: int) -> tuple[dict, int]:
 def salvage(content: bytes) -> Iterator[dict]:
     """Every intact record of an archive, and the byte gaps between them that hold none.
 
-    ``offset`` and ``length`` are in the archive's own bytes. A gap has a
-    ``problem``, the first failed check in it, and no other fields.
+    ``offset`` and ``length`` are in the archive's own bytes; records that share a gzip
+    member have those of the member. A gap has a ``problem``, the first failed check in
+    it, and no other fields. A damaged member is a gap even if some of its records are intact.
     """
     data, at, gap, problem = memoryview(content), 0, None, None
+    unpacked = 0  # no version line is looked for in the packed bytes of records that were already found
     while at < len(data):
         try:
             if data[at : at + 3] == MEMBER:
-                inner, end = _member(data, at)
-                found, k = [], 0
-                while k < len(inner):
-                    record, k = _parsed(inner, k)
-                    found.append(record)
+                inner, end, failed = _member(data, at)
+                found, inside = _intact(inner)
+                if failed or inside:
+                    for record in found:
+                        yield {"offset": at, "length": end - at} | record
+                    if found:
+                        unpacked = end
+                    if failed is None and found:  # the member's own bounds are sound
+                        if gap is not None:
+                            yield {"offset": gap, "length": at - gap, "problem": problem}
+                            gap = None
+                        yield {"offset": at, "length": end - at, "problem": inside}
+                        at = end
+                        continue
+                    raise Damaged(failed or inside)
             elif data[at : at + 7] == VERSION:
                 record, end = _parsed(data, at)
                 found = [record]
@@ -170,7 +203,7 @@ def salvage(content: bytes) -> Iterator[dict]:
         except Damaged as e:
             if gap is None:
                 gap, problem = at, str(e)
-            ahead = [k for k in (content.find(MEMBER, at + 1), content.find(VERSION, at + 1)) if k >= 0]
+            ahead = [k for k in (content.find(MEMBER, at + 1), content.find(VERSION, max(at + 1, unpacked))) if k >= 0]
             at = min(ahead, default=len(data))
             continue
         if gap is not None:

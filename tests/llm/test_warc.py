@@ -51,5 +51,27 @@ def test_records_after_damage_are_recovered(spark, plain):
     assert gaps[0]["offset"] <= spans[2][0] + 20 and gaps[-1]["offset"] + gaps[-1]["length"] == len(damaged)
 
 
+def test_records_of_a_damaged_member_are_recovered(spark):
+    """Five records in one member, damaged for the test."""
+    path = archive(spark, [(i, "u", f"page {i} " + "".join(chr(97 + (i * k * k) % 23) for k in range(3000)), None) for i in range(5)])
+    plain = gzip.decompress(b"".join(r.content for r in spark.read.format("binaryFile").load(path).orderBy("path").collect()))
+    order = [r["page_id"] for r in salvage(plain)]
+    ids = lambda data: [r["page_id"] for r in salvage(data) if "page_id" in r]
+    problems = lambda data: [r["problem"] for r in salvage(data) if r.get("problem")]
+    for level in (0, 9):  # 0 stores the records as they are, version lines included
+        whole = gzip.compress(plain, level)
+        assert ids(whole) == order and not problems(whole)
+        cut = whole[: len(whole) * 7 // 10]
+        assert ids(cut) == order[: len(ids(cut))] and 2 <= len(ids(cut)) < 5 and problems(cut) == ["truncated member"]
+        assert ids(whole[:-3]) == order
+    stored = bytearray(gzip.compress(plain, 0))
+    stored[len(stored) // 2] ^= 0xFF
+    assert ids(bytes(stored)) == order[:2] + order[3:] and len(problems(bytes(stored))) == 1
+    changed = bytearray(plain)
+    changed[len(plain) // 2] ^= 0xFF  # the member is sound, a record in it is not
+    both = gzip.compress(bytes(changed)) + gzip.compress(plain)
+    assert ids(both) == order[:2] + order[3:] + order and problems(both) == ["wrong payload digest"]
+
+
 def test_empty_table(spark):
     assert read_archives(spark, archive(spark, [])).count() == 0
