@@ -1,8 +1,9 @@
 """10 Hz sensor streams: samples, manifest, preview and downsampled series.
 
 Sensor bodies are the largest landed files. Each body is parsed once and
-exploded block by block and sample by sample inside its task; the grouping
-jobs then aggregate with partial aggregation before the shuffle.
+exploded block by block and sample by sample inside its task; a body too large
+for that is cut into its blocks and samples as text, which are parsed one by
+one. The grouping jobs then aggregate with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import array_of, field, field_text, is_object, parse
 from courtside.plans.read_models import _t
-from courtside.sources.landed import responses
+from courtside.sources.landed import LARGE_BODY, large_elements, raw_elements, responses
 
 # Sample fields of a 10 Hz sensor record, read as doubles.
 SAMPLE_FIELDS = ["ts", "cs", "lat", "long", "o", "v", "a", "hr", "pl", "mp", "sl", "x", "y"]
@@ -28,19 +29,27 @@ def _num(s, k):
 
 def samples_of(bodies: DataFrame) -> DataFrame:
     """One row per object sample of every block of every sensor body."""
-    b = bodies.withColumn("_v", parse("body"))
-    blocks = b.select(
-        "response_id", "activity_id", "athlete_id", "landed_at", F.posexplode(array_of(F.col("_v"))).alias("block", "_b")
-    ).where(is_object("_b"))
+    context = ["response_id", "activity_id", "athlete_id", "landed_at"]
+    parsed = bodies.select(*context, "body", parse("body").alias("_v"))
+    # Only large bodies keep their blocks as text: one block can hold nearly the whole body.
+    texts = F.when(F.col("_v").isNull() & (F.octet_length("body") >= LARGE_BODY), raw_elements(F.col("body"), wrappers=()))
+    whole = F.transform(array_of("_v"), lambda b: F.struct(b.alias("b"), F.lit(None).cast("string").alias("text")))
+    cut = F.transform(texts, lambda t: F.struct(parse(t).alias("b"), t.alias("text")))
+    blocks = parsed.select(*context, F.posexplode(F.coalesce(whole, cut)).alias("block", "_e")).select(
+        *context, "block", F.col("_e.b").alias("_b"), F.col("_e.text").alias("_text")
+    )
+    blocks = blocks.where(is_object("_b") | (F.col("_b").isNull() & F.col("_text").startswith("{")))
+    named = lambda k: F.coalesce(field_text("_b", k), F.when(F.col("_b").isNull(), F.get_json_object("_text", f"$.{k}")))
+    samples = F.coalesce(array_of(field("_b", "data")), large_elements(F.col("_text"), F.col("_b")))
     s = blocks.select(
         "response_id",
         "activity_id",
         "athlete_id",
         "landed_at",
         F.col("block").cast("int").alias("block"),
-        field_text("_b", "stream_type").alias("stream_type"),
-        field_text("_b", "device_id").alias("device_id"),
-        F.posexplode(array_of(field("_b", "data"))).alias("sample", "_s"),
+        named("stream_type").alias("stream_type"),
+        named("device_id").alias("device_id"),
+        F.posexplode(samples).alias("sample", "_s"),
     ).where(is_object("_s"))
     return s.select(
         "response_id",

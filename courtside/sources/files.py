@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import array_of, is_object, parse
+from courtside.sources.landed import large_elements
 
 
 def read_json_export(spark: SparkSession, path: str) -> DataFrame:
@@ -16,10 +17,11 @@ def read_json_export(spark: SparkSession, path: str) -> DataFrame:
     no rows. Columns: file, position, record (variant), record_text.
     """
     files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
-    parsed = files.select(
+    elements = F.coalesce(array_of("_v"), large_elements(F.col("value"), F.col("_v"), wrappers=()))
+    parsed = files.withColumn("_v", parse("value")).select(
         "file",
         F.from_json("value", "array<string>").alias("_raw"),
-        F.posexplode(array_of(parse("value"))).alias("position", "record"),
+        F.posexplode(elements).alias("position", "record"),
     )
     return parsed.where(is_object("record")).select(
         "file", "position", "record", F.try_element_at("_raw", F.col("position") + 1).alias("record_text")

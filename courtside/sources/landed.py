@@ -70,16 +70,32 @@ def raw_elements(body: Column, wrappers=("data",)) -> Column:
     return F.coalesce(*candidates)
 
 
+# A variant holds 128 MiB and can be several times as large as its text. Bodies of at least
+# this many bytes that give no variant may thus be sound.
+LARGE_BODY = 16 << 20
+
+
+def large_elements(body: Column, parsed: Column, wrappers=("data",)) -> Column:
+    """The elements of a body's array for bodies too large for one variant, each parsed by itself.
+
+    Null for all other bodies and for invalid JSON. Elements that are neither objects,
+    numbers nor arrays come out as a JSON null.
+    """
+    each = F.transform(raw_elements(body, wrappers), lambda e: F.coalesce(parse(e), parse(F.lit("null"))))
+    return F.when(parsed.isNull() & (F.octet_length(body) >= LARGE_BODY), each)
+
+
 def explode_elements(df: DataFrame, body: str = "body", wrappers=("data",), keep_non_objects: bool = False) -> DataFrame:
     """One row per element of each response's array, with its 0-based ``position``.
 
     Adds ``element`` (variant), ``element_text`` (the element's JSON as written)
     and ``is_object``. Bodies of other shapes give no rows.
     """
+    elements = F.coalesce(unwrap_array(F.col("_v"), wrappers), large_elements(F.col(body), F.col("_v"), wrappers))
     out = (
         df.withColumn("_v", parse(body))
         .withColumn("_raw", raw_elements(F.col(body), wrappers))
-        .select("*", F.posexplode(unwrap_array(F.col("_v"), wrappers)).alias("position", "element"))
+        .select("*", F.posexplode(elements).alias("position", "element"))
         .withColumn("element_text", F.try_element_at(F.col("_raw"), F.col("position") + 1))
         .drop("_v", "_raw", body)
         .withColumn("is_object", is_object("element"))

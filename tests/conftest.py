@@ -10,6 +10,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("courtside-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
