@@ -4,8 +4,9 @@ Pieces and their log scores lie in a double-array trie over UTF-8 bytes. Viterbi
 search finds the segmentation with the highest score. Spaces become a marker
 character, and as no piece has a marker after another character, every word can be
 segmented on its own. Each distinct word of a run of texts is searched once, and all
-of them together, one byte position at a time. Characters without a piece fall back
-to byte pieces.
+of them together, one byte position at a time. Long stretches without a space, usual in
+Chinese and Japanese, are searched one by one. Characters without a piece fall back to
+byte pieces.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # How much less an unknown character scores than the least likely piece.
 UNKNOWN_PENALTY = 10.0
+# Words of more bytes than this are searched one by one.
+LONG_WORD = 128
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,11 @@ class Pieces:
     bytes_of: tuple[bytes, ...]  # by id, with spaces for markers
     byte_ids: np.ndarray
 
+    @cached_property
+    def lists(self) -> tuple[list, ...]:
+        """``base``, ``check``, ``piece``, ``score`` and ``byte_ids`` as lists, which are faster to read value by value."""
+        return tuple(a.tolist() for a in (self.base, self.check, self.piece, self.score, self.byte_ids))
+
 
 def build_trie(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(base, check, value)`` arrays of a double-array trie."""
@@ -112,8 +121,52 @@ def load_pieces(path: str, ranked: bool = True) -> Pieces:
     return Pieces(base, check, piece, score, float(score[normal].min()) - UNKNOWN_PENALTY, tuple(bytes_of), byte_ids)
 
 
+def _segment_long(p: Pieces, word: bytes) -> np.ndarray:
+    """Ids of the best segmentation of one word."""
+    base, check, piece, score, byte_ids = p.lists
+    n = len(word)
+    best, edge_id, edge_from = [0.0] + [-np.inf] * n, [0] * (n + 1), [0] * (n + 1)
+    for i, b in enumerate(word):
+        here = best[i]
+        if here == -np.inf:  # inside a character that a piece covers
+            continue
+        inner = b & 0xC0 == 0x80
+        stop = i + 1 + (b >= 0xC0) + (b >= 0xE0) + (b >= 0xF0)
+        single, state, j = False, 0, i
+        while not inner and j < n:
+            move = base[state] + word[j]
+            if check[move] != state:
+                break
+            state, j = move, j + 1
+            k = piece[state]
+            if k >= 0:
+                single |= j == stop
+                if here + score[k] > best[j]:
+                    best[j], edge_id[j], edge_from[j] = here + score[k], k, i
+        total = here if inner else here + p.unknown
+        if (inner or not single) and total > best[i + 1]:
+            best[i + 1], edge_id[i + 1], edge_from[i + 1] = total, byte_ids[b], i
+    ids, at = [], n
+    while at:
+        ids.append(edge_id[at])
+        at = edge_from[at]
+    return np.array(ids[::-1], np.int32)
+
+
 def _segment(p: Pieces, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the best segmentation of each unit ``data[start:start + length]``, and where each unit's begin."""
+    long = lengths > LONG_WORD
+    ids, begin = _segment_together(p, data, starts[~long], lengths[~long])
+    if not long.any():
+        return ids, begin
+    alone = [_segment_long(p, data[s : s + n].tobytes()) for s, n in zip(starts[long].tolist(), lengths[long].tolist())]
+    place = np.empty(len(lengths), np.int64)
+    place[~long], place[long] = np.arange(len(begin) - 1), np.arange(len(alone)) + len(begin) - 1
+    return _gathered(np.concatenate([ids, *alone]), np.concatenate([begin, begin[-1] + np.cumsum([len(a) for a in alone])]), place)
+
+
+def _segment_together(p: Pieces, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_segment`` for short units, all of them at once."""
     order = np.argsort(-lengths, kind="stable")  # units longer than any position are then the first ones
     start, length = starts[order], lengths[order]
     node = np.concatenate([[0], np.cumsum(length + 1)])[:-1]
