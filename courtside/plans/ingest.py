@@ -348,19 +348,22 @@ def stage_sets(exported: DataFrame) -> DataFrame:
 def sets_upload(spark: SparkSession, root: str, scoped: bool = False) -> DataFrame:
     t = _t(spark, root)
     staged = stage_sets(export_sets(t.landed_responses, t.roster_cohort, scoped=scoped))
-    return staged.select(
-        "gymaware_reference",
-        "athlete_reference",
-        "recorded",
-        "modified",
-        "exercise_name",
-        "bar_weight",
-        "rep_count",
-        "mean_velocity",
-        "peak_velocity",
-        "mean_power",
-        "targets",
-    )
+    return staged.select(*SETS_UPLOAD_COLUMNS)
+
+
+SETS_UPLOAD_COLUMNS = [
+    "gymaware_reference",
+    "athlete_reference",
+    "recorded",
+    "modified",
+    "exercise_name",
+    "bar_weight",
+    "rep_count",
+    "mean_velocity",
+    "peak_velocity",
+    "mean_power",
+    "targets",
+]
 
 
 def request_windows(ranges: DataFrame, days: int = 28) -> DataFrame:
@@ -573,7 +576,10 @@ def stage_profiles(flat: DataFrame, roster: DataFrame | None = None, scoped: boo
 def profiles_upload(spark: SparkSession, root: str, scoped: bool = False) -> DataFrame:
     t = _t(spark, root)
     staged = stage_profiles(flatten_profiles(t.landed_responses), t.roster_cohort, scoped)
-    return staged.select("response_id", "tenant_id", "profile_id", "given_name", "family_name", "date_of_birth", "email", "group_id")
+    return staged.select(*PROFILES_UPLOAD_COLUMNS)
+
+
+PROFILES_UPLOAD_COLUMNS = ["response_id", "tenant_id", "profile_id", "given_name", "family_name", "date_of_birth", "email", "group_id"]
 
 
 # ---------------------------------------------------------------- wearable

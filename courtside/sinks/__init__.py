@@ -14,6 +14,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table under ``path``; None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def next_batch(spark: SparkSession, report_path: str) -> int:
+    """The number after the newest committed batch. A batch that was stopped half-way is thus written anew."""
+    reports = _stored(spark, report_path)
+    last = None if reports is None else reports.agg(F.max("batch")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def commit_batch(report: DataFrame, report_path: str, batch_id: int) -> None:
+    """Store a batch's report, which makes all its rows visible to :func:`committed_rows`. Call it after all appends."""
+    report.write.mode("overwrite").parquet(f"{report_path.rstrip('/')}/batch={batch_id}")
+
+
+def committed_rows(spark: SparkSession, table_path: str, report_path: str) -> DataFrame | None:
+    """The rows of a raw table whose batch was committed; None when there is no committed batch."""
+    table, reports = _stored(spark, table_path), _stored(spark, report_path)
+    if table is None or reports is None:
+        return None
+    return table.join(reports.select("batch").distinct(), "batch", "left_semi")
+
+
 def _last_id(spark: SparkSession, table_path: str, batch_id: int, id_col: str) -> int:
     """Largest id in the batches of a raw table other than ``batch_id``; -1 when there is none."""
     try:
