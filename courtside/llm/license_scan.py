@@ -4,7 +4,8 @@ Every run of ``GRAM`` words of a document votes for the templates that have it.
 vote's diagonal is its place in the document minus its place in the template, so a
 notice that stands in a text piles its votes on one diagonal. Words put in or left out
 shift the diagonal a little; neighbouring ones are merged. The span that they cover
-is then verified against the template's words.
+is then verified: the template's word runs must stand in it in the template's order,
+each near its place on the main diagonal.
 """
 
 from __future__ import annotations
@@ -78,9 +79,9 @@ def word_runs(docs: DataFrame) -> DataFrame:
 def spans(docs: DataFrame, least_match: float = 0.8) -> DataFrame:
     """``(row, label, exact, start, end, match)``: where templates stand in ``docs(row, text)``.
 
-    ``match`` is the share of a template's word runs found near one
+    ``match`` is the share of a template's word runs that stand in order near one
     diagonal. Phrases must match wholly on a single diagonal, other notices by at
-    least ``least_match``. ``start`` and ``end`` count words from 0, ``end`` excluded.
+    least ``least_match``; they may hold as many more words as that share allows to miss. ``start`` and ``end`` count words from 0, ``end`` excluded.
     Rows with the same ``row`` must have the same text and count once. Letter case A-Z, punctuation and white space don't
     matter. Null, empty and one-word texts have no spans.
     """
@@ -89,12 +90,18 @@ def spans(docs: DataFrame, least_match: float = 0.8) -> DataFrame:
     diagonals = votes.groupBy("row", "template", "label", "exact", "length", "diagonal").agg(F.collect_set("place").alias("places"))
     order = W.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(order) > SHIFT)
-    merged = diagonals.withColumn("group", F.sum(apart.cast("int")).over(order)).groupBy("row", "template", "label", "exact", "length", "group")
-    found = merged.agg(
-        F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
-        F.max_by("diagonal", F.struct(F.size("places"), -F.col("diagonal"))).alias("main"),
+    merged = diagonals.withColumn("group", F.sum(apart.cast("int")).over(order))
+    main = F.max_by("diagonal", F.struct(F.size("places"), -F.col("diagonal"))).over(W.partitionBy("row", "template", "group"))
+    # One place in the document for each word run of the template: the one nearest to the main diagonal.
+    span = ["row", "template", "label", "exact", "length", "group", "main"]
+    shift = F.abs(F.col("diagonal") - F.col("main"))
+    near = merged.withColumn("main", main).filter(shift <= F.ceil(F.col("length") * (1 / least_match - 1)))
+    hits = near.select(*span, "diagonal", F.explode("places").alias("place")).groupBy(*span, "place").agg(
+        F.min_by("diagonal", F.struct(shift, "diagonal")).alias("diagonal")
     )
-    match = F.size("places") / (F.col("length") - GRAM + 1)
+    found = hits.groupBy(*span).agg(F.sort_array(F.collect_list(F.struct("place", (F.col("place") + F.col("diagonal")).alias("at")))).alias("hits"))
+    in_order = F.filter("hits", lambda hit, i: (i == 0) | (hit["at"] > F.get("hits", i - 1)["at"]))
+    match = F.size(in_order) / (F.col("length") - GRAM + 1)
     found = found.withColumn("match", match).filter((F.col("match") == 1) | (~F.col("exact") & (F.col("match") >= least_match)))
     return found.select("row", "label", "exact", F.greatest("main", F.lit(0)).alias("start"), (F.col("main") + F.col("length")).alias("end"), "match")
 
