@@ -25,6 +25,8 @@ from courtside.sources.tables import read_table
 # A line is compared word by word, so that one changed word costs one token.
 TOKEN_WORDS = 1
 MOST_BROADCAST_LINES = 500_000
+# Bits of a bitmap for each word, at least; at most twice as many.
+BITS_PER_WORD = 4
 
 
 def _line_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -39,20 +41,23 @@ def _line_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def _bitmaps(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A bitmap for each set, of 64-bit numbers with a bit or more for each word, and where each set's begin."""
+    """A bitmap for each set, of 64-bit numbers, and where each set's begin.
+
+    Each word flips one bit. So two sets differ in at least as many words as bits, and
+    bitmaps of large sets do not fill up.
+    """
     sizes = np.diff(first)
-    width = 1 << np.maximum(np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64) - 6, 0)
+    width = 1 << np.maximum(np.ceil(np.log2(np.maximum(BITS_PER_WORD * sizes, 1))).astype(np.int64) - 6, 0)
     begin = np.concatenate([[0], np.cumsum(width)])
-    bits = np.zeros(64 * begin[-1], bool)
-    bits[np.repeat(64 * begin[:-1], sizes) + (sets & np.repeat(64 * width - 1, sizes).astype(np.uint64)).astype(np.int64)] = True
-    return np.packbits(bits, bitorder="little").view(np.int64), begin
+    at = np.repeat(64 * begin[:-1], sizes) + (sets & np.repeat(64 * width - 1, sizes).astype(np.uint64)).astype(np.int64)
+    flipped = np.bincount(at, minlength=64 * begin[-1]) & 1
+    return np.packbits(flipped.astype(bool), bitorder="little").view(np.int64), begin
 
 
 def _lines(docs: DataFrame, similarity: float) -> DataFrame:
     """``(id, text_hash, line, node, size, bits, map, rare)`` per line; the last two only where a task meets a set first.
 
-    ``rare`` holds the ``(word, ahead)`` postings. ``bits`` has one of 64 bits set for each word and ``map`` one of more
-    bits in long lines, so two lines differ in at least as many words as they do in bits.
+    ``rare`` holds the ``(word, ahead)`` postings. ``map`` is the line's bitmap and ``bits`` the same folded into 64 bits.
     """
 
     def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -70,7 +75,7 @@ def _lines(docs: DataFrame, similarity: float) -> DataFrame:
                 sets, first = rarest_first(*found, counts.value)
                 node = set_hashes(sets, first)
                 maps, map_begin = _bitmaps(sets, first)
-                bits = np.bitwise_or.reduceat(maps, map_begin[:-1]) if len(maps) else maps
+                bits = np.bitwise_xor.reduceat(maps, map_begin[:-1]) if len(maps) else maps
                 values, begin, ahead = prefixes(sets, first, similarity)
                 new = np.array([not (h in seen or seen.add(h)) for h in node.tolist()], bool)
                 maps = maps[np.repeat(new, np.diff(map_begin))]
@@ -105,11 +110,11 @@ def _differ_little(pairs: DataFrame, maps: DataFrame, similarity: float) -> Data
     half = F.least(F.size("x"), F.size("y"))
 
     def folded(column: str) -> F.Column:
-        halves = F.zip_with(F.slice(column, 1, half), F.slice(column, half + 1, half), lambda p, q: p.bitwiseOR(q))
+        halves = F.zip_with(F.slice(column, 1, half), F.slice(column, half + 1, half), lambda p, q: p.bitwiseXOR(q))
         return F.when(F.size(column) > half, halves).otherwise(F.col(column))
 
     differ = F.aggregate(F.zip_with(folded("x"), folded("y"), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
-    return written(both.filter((100 + percent) * differ <= (100 - percent) * (F.col("m") + F.col("n"))).select("a", "b"), "pairs")
+    return both.filter((100 + percent) * differ <= (100 - percent) * (F.col("m") + F.col("n"))).select("a", "b")
 
 
 def _alike(similarity: float) -> F.Column:
@@ -137,12 +142,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     maps = lines.filter("size(map) > 0").select("node", "size", "map").dropDuplicates(["node"])
 
-    def later(pairs: DataFrame) -> DataFrame:
-        """``node`` of the later line in each pair ``(a, b)`` that is similar."""
-        pairs = _differ_little(pairs, maps, similarity)
-        found = confirmed(_line_texts(docs, firsts, pairs), pairs, TOKEN_WORDS, similarity)
-        ends = found.join(firsts.toDF("a", "place_a"), "a").join(firsts.toDF("b", "place_b"), "b")
-        return ends.select(F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("node")).distinct()
+    def later(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """``node`` of the later line in each pair ``(a, b)`` that is similar, but for lines ``known`` to go."""
+        ends = _differ_little(pairs, maps, similarity).join(firsts.toDF("a", "place_a"), "a").join(firsts.toDF("b", "place_b"), "b")
+        swap = F.col("place_a") < F.col("place_b")
+        pairs = ends.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(swap, F.col("a")).otherwise(F.col("b")).alias("b"))
+        pairs = written(pairs if known is None else pairs.join(known.toDF("a"), "a", "left_anti"), "pairs")
+        return confirmed(_line_texts(docs, firsts, pairs), pairs, TOKEN_WORDS, similarity).select(F.col("a").alias("node")).distinct()
 
     # First every line against an early one for each of its words. Both sides read the same columns, and so the same shuffled postings.
     dealt = posted.repartition("word")
@@ -158,7 +164,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     left = F.col("x.gone").isNull() | F.col("y.gone").isNull()
     rest = marked.alias("x").join(marked.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.node") < F.col("y.node")) & left & _alike(similarity))
     rest = written(rest.select(*ends).distinct().join(leads, ["a", "b"], "left_anti"), "pairs")
-    gone = gone.unionByName(later(rest)).distinct().withColumn("similar", F.lit(True))
+    gone = gone.unionByName(later(rest, gone)).withColumn("similar", F.lit(True))
 
     fate = firsts.join(gone, "node", "left").select("node", F.col("place").alias("first_place"), "similar")
     again = lines.select("id", "text_hash", "line", "node").join(fate, "node").filter(F.col("similar").isNotNull() | (place != F.col("first_place")))

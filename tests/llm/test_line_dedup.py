@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from courtside.llm.line_dedup import repeated_lines, without_repeated_lines
+from courtside.llm.line_dedup import _lines, repeated_lines, without_repeated_lines
 from tests.llm.plain import shingle_set, similar, word_list
 
 
@@ -42,3 +42,10 @@ def test_lines_are_cut_and_other_columns_stay(spark):
 
 def test_empty_table(no_documents):
     assert without_repeated_lines(no_documents).count() == 0
+
+
+def test_long_lines_without_common_words_are_told_apart_by_their_bits(spark):
+    lines = [" ".join(f"w{i}x{k}" for k in range(100)) for i in range(60)]  # made-up words, none of them in two lines
+    rows = _lines(spark.createDataFrame([(1, "\n".join(lines))], "id long, text string"), 0.8).select("size", "bits").collect()
+    alike = [180 * ((x.bits ^ y.bits) % (1 << 64)).bit_count() <= 20 * (x.size + y.size) for i, x in enumerate(rows) for y in rows[:i]]
+    assert len(alike) == 1770 and sum(alike) < 100
