@@ -31,7 +31,7 @@ from courtside.sources.tables import read_table
 # Children of a tree node, as a power of two.
 FAN_OUT_BITS = 4
 # Bits of a bitmap for each n-gram, at least; at most twice as many.
-BITS_PER_GRAM = 4
+BITS_PER_GRAM = 16
 # What a node says of its sets: least and most n-grams, how many more n-grams than bits a set has at most, their first and last component, all bits.
 _SUMMARY = ["least", "most", "spare", "low", "high", "bits"]
 

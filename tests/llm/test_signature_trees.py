@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from courtside.llm.signature_trees import similar_groups
+from courtside.llm.signature_trees import _bitmap, similar_groups
 from tests.llm.plain import shingle_set, similar
 
 
@@ -40,3 +41,13 @@ def test_many_edited_copies_of_one_text(spark):
 
 def test_empty_table(no_documents):
     assert similar_groups(no_documents.selectExpr("cast(doc_id as long) as id", "text")).count() == 0
+
+
+def test_bitmaps_tell_copies_just_below_the_limit_apart():
+    draw, unsure = np.random.default_rng(3), 0
+    for _ in range(200):  # two sets of 250 share 225 n-grams, where similar ones share 230
+        grams = draw.integers(0, 1 << 63, 275, dtype=np.uint64)
+        x, y = (int.from_bytes(_bitmap(side)) for side in (grams[:250], grams[25:]))
+        spare = 250 - max(x.bit_count(), y.bit_count())
+        unsure += 185 * ((x & y).bit_count() + spare) >= 85 * 500
+    assert unsure < 20
